@@ -117,3 +117,16 @@ def linear_margin(intercept: float, terms: list[tuple[str, float]]) -> Column:
 def score_with_linear(df: DataFrame, intercept: float, terms: list[tuple[str, float]], key_cols: list[str]) -> DataFrame:
     out = df.select(*key_cols, linear_margin(intercept, terms).alias("margin"))
     return out.withColumn("score", sigmoid(F.col("margin")))
+
+
+def tree_margin_of_array(spark, ensemble: TreeEnsemble, features: Column) -> Column:
+    """Margin of the ensemble over an array column holding its features in order."""
+    ship_by_value(__name__, "riskloom.operators.trees")
+    bc = spark.sparkContext.broadcast(ensemble.state())
+
+    @F.pandas_udf(T.DoubleType())
+    def _margin(arrays: pd.Series) -> pd.Series:
+        x = np.array([np.asarray(a, dtype=float) for a in arrays]).reshape(len(arrays), -1)
+        return pd.Series(TreeEnsemble.from_state(bc.value).margin(x))
+
+    return _margin(features)
