@@ -11,8 +11,9 @@ Each interval is exploded over the 65,536-address blocks it touches. Because the
 intervals are disjoint, that adds at most one row per block to the lookup, so
 the lookup stays bounded by (ranges + blocks). Facts join on the block number
 plus a residual ``BETWEEN``: an equi-join that never plans a nested loop. The
-lookup is broadcast after its row count is checked against a limit; above the
-limit the same join runs as a shuffle join on the block number.
+lookup is persisted, its row count is checked against a limit and it is then
+broadcast; above the limit the same join runs as a shuffle join on the block
+number (AQE splits a hot block if one address range draws most rows).
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def merge_country(
     ``ranges`` has lower_ip, upper_ip, country (see ``load_ip_ranges``). One
     output row per input row.
     """
-    lookup = block_lookup(effective_intervals(ranges))
+    lookup = block_lookup(effective_intervals(ranges)).persist()
     if lookup.count() <= broadcast_row_limit:
         lookup = F.broadcast(lookup)
     f = facts.withColumn("_ip_block", F.shiftright(F.col(ip_int_col), BLOCK_BITS))

@@ -25,10 +25,8 @@ def _long(df: DataFrame, columns: list[str], value_type: str = "double", name: s
 def class_distribution(df: DataFrame, label: str = "class", dataset: str | None = None) -> DataFrame:
     """Count and share (3 decimals, half to even) of each label value."""
     counts = df.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("count"))
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    out = counts.crossJoin(F.broadcast(total)).select(
-        "label", "count", F.bround(F.lit(100.0) * F.col("count") / F.col("_n"), 3).alias("pct")
-    )
+    total = F.sum("count").over(Window.partitionBy())
+    out = counts.select("label", "count", F.bround(F.lit(100.0) * F.col("count") / total, 3).alias("pct"))
     if dataset is not None:
         out = out.select(F.lit(dataset).alias("dataset"), "*")
     return out
@@ -83,13 +81,15 @@ def approx_quantile_table(df: DataFrame, columns: list[str], probs: list[float],
 
 def histogram(df: DataFrame, col: str, bins: int = 50, name: str | None = None) -> DataFrame:
     """Equal-width bins over [min, max]; bin b covers [lo, hi) and the last also holds max. Empty bins absent."""
-    stats = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
     x = F.col(col).cast("double")
+    lo_v, hi_v = df.agg(F.min(x), F.max(x)).first()
+    if lo_v is None:
+        return df.sparkSession.createDataFrame([], "column_name string, bin int, lo double, hi double, n bigint")
+    binned = df.filter(x.isNotNull()).withColumns({"_lo": F.lit(float(lo_v)), "_hi": F.lit(float(hi_v))})
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     raw = F.floor((x - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.lit(float(bins))) + 1
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
-    binned = df.filter(x.isNotNull()).crossJoin(F.broadcast(stats)).withColumn("bin", b)
-    counts = binned.groupBy("bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.withColumn("bin", b).groupBy("bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("n"))
     lo = F.col("_lo") + (F.col("bin") - 1) * width
     hi = F.when(F.col("bin") == bins, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * width)
     out = counts.select(
@@ -151,15 +151,14 @@ def target_correlation(df: DataFrame, features: list[str], label: str = "class",
 
 def duplicate_audit(df: DataFrame, device_col: str = "device_id") -> DataFrame:
     """Repeated rows, devices on two or more distinct rows, and the largest device's distinct rows."""
-    total = df.agg(F.count(F.lit(1)).alias("_rows"))
-    distinct = df.dropDuplicates()
-    per_device = distinct.filter(F.col(device_col).isNotNull()).groupBy(device_col).agg(F.count(F.lit(1)).alias("_n"))
-    dev = per_device.agg(F.count_if(F.col("_n") >= 2).alias("shared_devices"), F.max("_n").alias("max_device_rows"))
-    nd = distinct.agg(F.count(F.lit(1)).alias("_distinct"))
-    return total.crossJoin(nd).crossJoin(dev).select(
-        (F.col("_rows") - F.col("_distinct")).alias("duplicate_rows"),
-        "shared_devices",
-        F.coalesce("max_device_rows", F.lit(0)).cast("long").alias("max_device_rows"),
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).persist()
+    rows, distinct = copies.agg(F.sum("_copies"), F.count(F.lit(1))).first()
+    per_device = copies.filter(F.col(device_col).isNotNull()).groupBy(device_col).agg(F.count(F.lit(1)).alias("_n"))
+    shared, biggest = per_device.agg(F.count_if(F.col("_n") >= 2), F.max("_n")).first()
+    copies.unpersist()
+    return df.sparkSession.createDataFrame(
+        [((rows or 0) - distinct, shared or 0, biggest or 0)],
+        "duplicate_rows bigint, shared_devices bigint, max_device_rows bigint",
     )
 
 

@@ -49,16 +49,17 @@ def uncovered_profile(df: DataFrame, covered: Column, features: list[str], label
     """Among rows no rule covers: rows and feature medians per class, and their share of all fraud."""
     flag = F.coalesce(covered, F.lit(False))
     share = df.agg(
-        F.try_divide(F.count_if(~flag & (F.col(label) == 1)).cast("double"), F.count_if(F.col(label) == 1)).alias("share")
-    )
+        F.try_divide(F.count_if(~flag & (F.col(label) == 1)).cast("double"), F.count_if(F.col(label) == 1))
+    ).first()[0]
     rest = df.filter(~flag)
     long = rest.select(
         F.col(label).alias(label),
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in features])),
     )
     prof = long.groupBy(label, "feature").agg(F.count(F.lit(1)).alias("rows"), exact_percentile(F.col("v"), 0.5).alias("median"))
-    return prof.crossJoin(F.broadcast(share)).select(
-        F.col(label).cast("int").alias(label), "feature", "rows", "median", F.col("share").alias("uncovered_fraud_share")
+    return prof.select(
+        F.col(label).cast("int").alias(label), "feature", "rows", "median",
+        F.lit(share).cast("double").alias("uncovered_fraud_share"),
     )
 
 
