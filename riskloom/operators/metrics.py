@@ -165,3 +165,20 @@ def ranked_comparison(metrics: DataFrame) -> DataFrame:
         "f1",
         F.row_number().over(w).alias("rank"),
     )
+
+
+def select_cases(scored: DataFrame, key: str, threshold: Column, label: str = "class", score: str = "score") -> DataFrame:
+    """Highest-scoring true and false positive, lowest-scoring false and true negative (ties by smaller key)."""
+    pred = F.col(score) >= threshold
+    case = (
+        F.when(pred & (F.col(label) == 1), "true_positive")
+        .when(pred, "false_positive")
+        .when(F.col(label) == 1, "false_negative")
+        .otherwise("true_negative")
+    )
+    order = F.when(pred, -F.col(score)).otherwise(F.col(score))
+    return (
+        scored.withColumn("case", case)
+        .groupBy("case")
+        .agg(F.min_by(key, F.struct(order.alias("o"), F.col(key).alias("k"))).alias(key))
+    )

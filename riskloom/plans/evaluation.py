@@ -133,19 +133,7 @@ def _champion_rows(spark: SparkSession, folder: str) -> DataFrame:
 def select_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Highest-scoring true and false positive, lowest-scoring false and true negative."""
     rows = _champion_rows(spark, folder)
-    pred = F.col("score") >= F.col("threshold")
-    case = (
-        F.when(pred & (F.col("class") == 1), "true_positive")
-        .when(pred, "false_positive")
-        .when(F.col("class") == 1, "false_negative")
-        .otherwise("true_negative")
-    )
-    order = F.when(pred, -F.col("score")).otherwise(F.col("score"))
-    return (
-        rows.withColumn("case", case)
-        .groupBy("case")
-        .agg(F.min_by("txn_id", F.struct(order.alias("o"), F.col("txn_id").alias("k"))).alias("txn_id"))
-    )
+    return M.select_cases(rows, "txn_id", F.col("threshold"))
 
 
 def case_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import sigmoid
 from riskloom.operators import attribution as A
+from riskloom.operators import metrics as M
 from riskloom.operators import sampling as S
 from riskloom.operators import scoring
 from riskloom.plans.card import cleaned_card
@@ -59,15 +60,7 @@ def explain_dataset(spark: SparkSession, folder: str, dataset: str, model_key: s
         "importance_comparison": A.importance_comparison(gain, imp, 15),
         "importance_rank_correlation": A.rank_correlation(gain, imp),
     }
-    pred = F.col("score") >= F.lit(threshold)
-    case = (
-        F.when(pred & (F.col("class") == 1), "true_positive").when(pred, "false_positive")
-        .when(F.col("class") == 1, "false_negative").otherwise("true_negative")
-    )
-    order = F.when(pred, -F.col("score")).otherwise(F.col("score"))
-    cases = scored.withColumn("case", case).groupBy("case").agg(
-        F.min_by(key, F.struct(order.alias("o"), F.col(key).alias("k"))).alias(key)
-    )
+    cases = M.select_cases(scored, key, F.lit(threshold))
     tables["cases"] = cases
     tables["case_contributors"] = A.top_contributors(attr.join(cases.select(key), key, "left_semi"), key, 6)
     top3 = A.top_features(imp, 3)
