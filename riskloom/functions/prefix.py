@@ -34,11 +34,13 @@ def running_totals(
     offsets = totals.select(
         *parts, *[F.coalesce(F.sum(f"_tot_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in value_cols]
     )
-    joined = within.join(offsets, parts, "inner")
-    out = joined.select(
-        *df.columns, *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"{prefix}{v}") for v in value_cols]
+    offsets = offsets.select(*[F.col(c).alias(f"_k_{c}") for c in parts], *[f"_off_{v}" for v in value_cols])
+    cond = [within[c].eqNullSafe(offsets[f"_k_{c}"]) for c in parts]
+    joined = within.join(offsets, cond, "inner")
+    return joined.select(
+        *[within[c] for c in df.columns],
+        *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"{prefix}{v}") for v in value_cols],
     )
-    return out
 
 
 def hash_block(hash_col: Column, bits: int = 12) -> Column:

@@ -1,10 +1,19 @@
 """Exact and approximate quantiles.
 
 Exact quantiles use linear interpolation between order statistics at position
-p × (n − 1), the convention of the medians and quartiles in this library. They
-are computed with Spark's ``percentile`` aggregate, which merges partial
-value-count buffers across tasks; ``approx_quantiles`` is the bounded-memory
-alternative (Greenwald-Khanna sketch) for continuous columns at very large scale.
+p × (n − 1), the convention of every median and quartile in this library.
+
+``exact_quantiles`` never gathers a group's values in one place. It first counts
+distinct values per group (partial aggregation, so repeated values collapse
+before the shuffle), then ranks the distinct values with block-wise running
+totals: a value's block is a monotone function of the value itself (sign,
+binary exponent and 64 slices of the mantissa), so each window partition holds
+one narrow value range of one group. Finally the two order statistics around
+each target position are picked with a join against the (small) table of
+target ranks and interpolated.
+
+``approx_quantiles`` (Greenwald-Khanna sketch) is the one-pass alternative when
+a bounded rank error is acceptable.
 """
 
 from __future__ import annotations
@@ -12,24 +21,70 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.prefix import running_totals
+
+MANTISSA_SLICES = 64
+
+
+def value_block(x: Column) -> Column:
+    """A long that never decreases as the double ``x`` grows (blocks of 1/64 of a binary order of magnitude)."""
+    ax = F.least(F.greatest(F.abs(x), F.lit(4.9e-324)), F.lit(1.7976931348623157e308))
+    e = F.floor(F.log2(ax))
+    frac = F.floor((ax / F.pow(F.lit(2.0), e) - 1.0) * MANTISSA_SLICES)
+    mag = (e + 1100) * MANTISSA_SLICES + frac
+    return F.when(x == 0, F.lit(0)).when(x > 0, mag + 1).otherwise(-(mag + 1)).cast("long")
+
+
+def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float]) -> DataFrame:
+    """(group..., p, value): exact interpolated quantiles of non-null, non-NaN values per group."""
+    x = F.col(value_col).cast("double")
+    values = df.select(*group_cols, x.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    distinct = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_totals(distinct, group_cols, [F.col("_v")], value_block(F.col("_v")), ["_c"])
+    totals = distinct.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
+    targets = totals.select(
+        *group_cols, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
+    ).withColumn("_pos", F.col("p") * (F.col("_n") - 1))
+    ends = targets.select(
+        *group_cols, "p", "_pos",
+        F.explode(F.array(F.floor("_pos").cast("long"), F.ceil("_pos").cast("long"))).alias("_r"),
+    ).distinct()
+    cond = [ranked[c].eqNullSafe(ends[c]) for c in group_cols] + [
+        ranked["cum__c"] - ranked["_c"] <= ends["_r"],
+        ends["_r"] < ranked["cum__c"],
+    ]
+    picked = ends.join(ranked, cond, "inner").select(*[ends[c] for c in group_cols], "p", "_pos", "_r", "_v")
+    per = picked.groupBy(*group_cols, "p").agg(
+        F.min_by("_v", "_r").alias("_lo"), F.max_by("_v", "_r").alias("_hi"), F.first("_pos").alias("_pos")
+    )
+    frac = F.col("_pos") - F.floor("_pos")
+    return per.select(*group_cols, "p", (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("value"))
+
 
-def exact_percentile(col: Column, p: float | list[float]) -> Column:
-    """Exact interpolated percentile(s) of a numeric column; nulls are ignored."""
-    if isinstance(p, (list, tuple)):
-        return F.percentile(col.cast("double"), F.array(*[F.lit(float(x)) for x in p]))
-    return F.percentile(col.cast("double"), F.lit(float(p)))
+def quantile_columns(df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles as named columns: ``probs`` maps output column -> p."""
+    q = exact_quantiles(df, group_cols, value_col, sorted(set(probs.values())))
+    wide = q.groupBy(*group_cols).agg(
+        *[F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in probs.items()]
+    )
+    return wide
 
 
-def exact_median(col: Column) -> Column:
-    return exact_percentile(col, 0.5)
+def long_values(df: DataFrame, group_cols: list[str], columns: list[str], name: str = "column_name") -> DataFrame:
+    """One row per (group..., column, value): the layout ``exact_quantiles`` works on for many columns."""
+    return df.select(
+        *group_cols,
+        F.inline(F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("_value")) for c in columns])),
+    )
 
 
 def exact_percentiles_wide(df: DataFrame, columns: list[str], p: float) -> dict[str, float | None]:
-    """One aggregation job returning the p-quantile of each column."""
+    """The p-quantile of each column (exact), as a small dict for the driver."""
     if not columns:
         return {}
-    row = df.agg(*[exact_percentile(F.col(c), p).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    q = exact_quantiles(long_values(df, [], columns), ["column_name"], "_value", [p]).collect()
+    found = {r["column_name"]: r["value"] for r in q}
+    return {c: found.get(c) for c in columns}
 
 
 def approx_quantiles(col: Column, probs: list[float], accuracy: int = 10000) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.prefix import exact_rank
-from riskloom.functions.quantiles import exact_percentile
+from riskloom.functions.quantiles import exact_quantiles
 from riskloom.operators.scoring import INTERCEPT, feature_column
 
 QUANTILE_EDGES = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
@@ -91,11 +91,12 @@ def waterfall(attr: DataFrame, key: str, steps: int = 9) -> DataFrame:
 def effect_bins(attr: DataFrame, feature_names: list[str], max_exact: int = 20) -> DataFrame:
     """Edges per feature: none ('exact') if at most ``max_exact`` distinct values, else distinct quantiles."""
     sub = attr.filter(F.col("feature").isin(feature_names) & F.col("value").isNotNull())
-    stats = sub.groupBy("feature").agg(
-        F.count_distinct("value").alias("_nd"),
-        exact_percentile(F.col("value"), QUANTILE_EDGES).alias("_q"),
+    nd = sub.select("feature", "value").distinct().groupBy("feature").agg(F.count(F.lit(1)).alias("_nd"))
+    q = exact_quantiles(sub, ["feature"], "value", QUANTILE_EDGES).groupBy("feature").agg(
+        F.collect_set("value").alias("_q")
     )
-    edges = F.array_sort(F.array_distinct(F.col("_q")))
+    stats = nd.join(q, "feature", "inner")
+    edges = F.array_sort(F.col("_q"))
     exact = stats.filter(F.col("_nd") <= max_exact).select(
         "feature", F.lit("exact").alias("mode"), F.lit(0).alias("edge_index"), F.lit(None).cast("double").alias("edge")
     )

@@ -12,7 +12,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.quantiles import approx_quantiles, exact_percentile
+from riskloom.functions.quantiles import approx_quantiles, long_values, quantile_columns
 
 
 def _long(df: DataFrame, columns: list[str], value_type: str = "double", name: str = "column_name") -> DataFrame:
@@ -57,15 +57,13 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
                 F.avg(col).alias("mean"),
                 F.stddev_samp(col).alias("std"),
                 F.min(col).alias("min"),
-                exact_percentile(col, [0.25, 0.5, 0.75]).alias("q"),
                 F.max(col).alias("max"),
             ).alias(f"s{i}")
         )
-    wide = df.agg(*aggs)
-    long = wide.select(F.inline(F.array(*[F.col(f"s{i}") for i in range(len(columns))])))
-    return long.select(
-        "column_name", "n", "mean", "std", "min",
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max",
+    long = df.agg(*aggs).select(F.inline(F.array(*[F.col(f"s{i}") for i in range(len(columns))])))
+    quart = quantile_columns(long_values(df, [], columns), ["column_name"], "_value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return long.join(quart, "column_name", "left").select(
+        "column_name", "n", "mean", "std", "min", "q1", "median", "q3", "max"
     )
 
 
@@ -104,8 +102,8 @@ def histogram(df: DataFrame, col: str, bins: int = 50, name: str | None = None)
 def box_stats(df: DataFrame, col: str, by: str = "class", name: str | None = None) -> DataFrame:
     """Quartiles, 1.5 × IQR whiskers and outlier count per group."""
     x = F.col(col).cast("double")
-    q = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"), exact_percentile(x, [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    n = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
+    q = quantile_columns(df, [by], col, {"q1": 0.25, "median": 0.5, "q3": 0.75}).join(n, by, "inner")
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lf": F.col("q1") - 1.5 * F.col("_iqr"), "_uf": F.col("q3") + 1.5 * F.col("_iqr")}
     )
@@ -124,11 +122,10 @@ def box_stats(df: DataFrame, col: str, by: str = "class", name: str | None = Non
 
 def feature_profile(df: DataFrame, features: list[str], label: str = "class") -> DataFrame:
     """Mean and median of each feature per label value."""
-    long = df.select(
-        F.col(label).alias(label),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])),
-    )
-    return long.groupBy("feature", label).agg(F.avg("value").alias("mean"), exact_percentile(F.col("value"), 0.5).alias("median"))
+    long = long_values(df, [label], features, "feature")
+    means = long.groupBy("feature", label).agg(F.avg("_value").alias("mean"))
+    medians = quantile_columns(long, ["feature", label], "_value", {"median": 0.5})
+    return means.join(medians, ["feature", label], "left").select("feature", label, "mean", "median")
 
 
 def target_correlation(df: DataFrame, features: list[str], label: str = "class", extremes: int = 4) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.quantiles import exact_percentile
+from riskloom.functions.quantiles import quantile_columns
 from riskloom.operators import cleaning, profiling, scoring
 from riskloom.plans.purchases import CLEAN_PURCHASES_SQL, _reuse, cleaned_purchases
 from riskloom.session import work_path
@@ -113,12 +113,14 @@ def outcome_amount_cohorts(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("legitimate")
     )
     amount = F.when(~F.isnan("amount"), F.col("amount"))
-    return rows.groupBy(cohort.alias("cohort")).agg(
+    tagged = rows.select(cohort.alias("cohort"), amount.alias("amount"))
+    stats = tagged.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("n"),
-        exact_percentile(amount, 0.5).alias("median_amount"),
-        F.avg(amount).alias("mean_amount"),
-        F.try_divide(F.count_if(amount <= 1).cast("double"), F.count(amount)).alias("share_le_1"),
+        F.avg("amount").alias("mean_amount"),
+        F.try_divide(F.count_if(F.col("amount") <= 1).cast("double"), F.count("amount")).alias("share_le_1"),
     )
+    medians = quantile_columns(tagged, ["cohort"], "amount", {"median_amount": 0.5})
+    return stats.join(medians, "cohort", "left").select("cohort", "n", "median_amount", "mean_amount", "share_le_1")
 
 
 # ---- reference SQL (DuckDB dialect) ---------------------------------------------------------

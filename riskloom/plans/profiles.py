@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.quantiles import exact_percentile
+from riskloom.functions.quantiles import long_values, quantile_columns
 from riskloom.operators import cleaning, profiling
 from riskloom.plans.purchases import NUMERIC_FEATURES, PURCHASE_FEATURES_SQL, feature_table, purchases
 
@@ -51,12 +51,10 @@ def uncovered_profile(df: DataFrame, covered: Column, features: list[str], label
     share = df.agg(
         F.try_divide(F.count_if(~flag & (F.col(label) == 1)).cast("double"), F.count_if(F.col(label) == 1))
     ).first()[0]
-    rest = df.filter(~flag)
-    long = rest.select(
-        F.col(label).alias(label),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in features])),
-    )
-    prof = long.groupBy(label, "feature").agg(F.count(F.lit(1)).alias("rows"), exact_percentile(F.col("v"), 0.5).alias("median"))
+    long = long_values(df.filter(~flag), [label], features, "feature")
+    counts = long.groupBy(label, "feature").agg(F.count(F.lit(1)).alias("rows"))
+    medians = quantile_columns(long, [label, "feature"], "_value", {"median": 0.5})
+    prof = counts.join(medians, [label, "feature"], "left")
     return prof.select(
         F.col(label).cast("int").alias(label), "feature", "rows", "median",
         F.lit(share).cast("double").alias("uncovered_fraud_share"),
