@@ -99,8 +99,11 @@ def tree_shap_attributions(spark: SparkSession, folder: str) -> DataFrame:
     shap = scoring.tree_shap(spark, model)
     names = F.array(*[F.lit(f) for f in model.features])
     values = F.array(*[scoring.feature_column(f) for f in model.features])
-    out = rows.select("card_txn_id", F.arrays_zip(names.alias("feature"), values.alias("value"), shap.alias("shap")).alias("z"))
-    return out.select("card_txn_id", F.inline("z")).withColumn("base_value", F.lit(float(model.expected)))
+    wide = rows.select("card_txn_id", values.alias("_v"), shap.alias("_s"))
+    out = wide.select(
+        "card_txn_id", F.inline(F.arrays_zip(names.alias("feature"), F.col("_v").alias("value"), F.col("_s").alias("shap")))
+    )
+    return out.withColumn("base_value", F.lit(float(model.expected)))
 
 
 def outcome_amount_cohorts(spark: SparkSession, folder: str) -> DataFrame:
