@@ -126,7 +126,7 @@ def outcome_amount_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return stats.join(medians, "cohort", "left").select("cohort", "n", "median_amount", "mean_amount", "share_le_1")
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in DuckDB SQL (checked by the tests) ------------------------------
 
 _CARD_FILL = ",\n  ".join(
     f"CASE WHEN d.{c} IS NULL OR isnan(d.{c}) THEN st.{c} ELSE d.{c} END AS {c}" for c in CARD_FEATURES

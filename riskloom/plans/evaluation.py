@@ -183,7 +183,7 @@ def daily_rule_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in DuckDB SQL (checked by the tests) ------------------------------
 
 LATEST_SCORES_SQL = """
 SELECT l.model_key, l.txn_id, l.score_id, l.scored_at, l.score, c.class

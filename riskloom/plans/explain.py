@@ -97,7 +97,7 @@ def score_purchases_trees(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("flagged", F.col("score") >= F.lit(thr))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in DuckDB SQL (checked by the tests) ------------------------------
 
 _ATTR_CTE = f"""
 cd AS (SELECT DISTINCT * FROM card_txn),

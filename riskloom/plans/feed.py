@@ -47,7 +47,7 @@ def feed_country_fraud_rates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in DuckDB SQL (checked by the tests) ------------------------------
 
 _TRIM = "nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
 

@@ -102,7 +102,7 @@ def approx_device_user_counts(spark: SparkSession, folder: str, rsd: float = 0.0
     )
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in DuckDB SQL (checked by the tests) ------------------------------
 
 LEVEL_FRAUD_RATES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM purchases),

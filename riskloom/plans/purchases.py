@@ -166,7 +166,7 @@ def purchase_label_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB dialect) over the raw tables, used as test oracles ------------------
+# ---- the same results stated in DuckDB SQL over the raw tables (checked by the tests) ---------
 
 CLEAN_PURCHASES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM purchases),

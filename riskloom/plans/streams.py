@@ -51,7 +51,7 @@ def streaming_score_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.current()
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in DuckDB SQL (checked by the tests) ------------------------------
 
 _ACCEPTED = """
 acc AS (SELECT DISTINCT * FROM purchases WHERE NOT (received_at > purchase_time + INTERVAL 6 HOUR)),
