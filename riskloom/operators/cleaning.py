@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import is_missing
 from riskloom.functions.quantiles import exact_percentiles_wide
+from riskloom.session import cut_lineage
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -162,13 +163,17 @@ def impute_missing(
 
 
 def clean_fraud_data(df: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """De-duplicate exact rows, then apply the missing-value policy to the distinct rows."""
-    return impute_missing(drop_duplicates(df), threshold=threshold)
+    """De-duplicate exact rows, then apply the missing-value policy to the distinct rows.
+
+    The distinct rows are checkpointed once, so the statistics jobs and the fill
+    read them instead of repeating the de-duplication shuffle.
+    """
+    return impute_missing(cut_lineage(drop_duplicates(df)), threshold=threshold)
 
 
 def clean_creditcard(df: DataFrame, threshold: float = 0.5) -> DataFrame:
     """De-duplicate exact rows, then fill numeric gaps with medians (the label is untouched)."""
-    distinct = drop_duplicates(df)
+    distinct = cut_lineage(drop_duplicates(df))
     features = [c for c in distinct.columns if c not in ("card_txn_id", "class")]
     return impute_missing(distinct, threshold=threshold, numeric_cols=features, other_cols=[])
 

@@ -68,3 +68,9 @@ def local_path(path: str) -> str:
 def makedirs_local(path: str) -> None:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def cut_lineage(df):
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder (eager), so later jobs start from it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
