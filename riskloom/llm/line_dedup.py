@@ -138,9 +138,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hashes = saved(texts.mapInArrow(lambda it: _hash_lines(it, min_chars),
                                     f"id {kind}, high array<bigint>, low array<bigint>"), "line_hashes")
     bitmap = spark.sparkContext.broadcast(twice_seen_filter(hashes))
-    suspects = hashes.mapInArrow(lambda it: _suspects(it, bitmap.value), f"id {kind}, high bigint, low bigint")
+    suspects = saved(hashes.mapInArrow(lambda it: _suspects(it, bitmap.value), f"id {kind}, high bigint, low bigint"),
+                     "line_suspects")
     firsts = suspects.groupBy("high", "low").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    firsts = firsts.where(F.col("first") != F.col("last")).drop("last")
+    # Both sides of the join come from files, so Spark can split a line that most documents have among tasks.
+    firsts = saved(firsts.where(F.col("first") != F.col("last")).drop("last"), "line_firsts")
     later = suspects.join(firsts, ["high", "low"]).where(F.col("id") != F.col("first"))
     return later.groupBy("id").agg(F.collect_set(F.struct("high", "low")).alias("dropped"))
 
