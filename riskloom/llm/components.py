@@ -32,6 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     their minimum is, so one node may be linked to most others.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = saved(edges, "component_links")
     before = None
     while True:
         edges = saved(_flatten(_hook(edges)), "components")
