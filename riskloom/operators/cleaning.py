@@ -80,15 +80,16 @@ def null_shares(df: DataFrame) -> dict[str, float]:
     return {c: (row[c] / n if n else 0.0) for c in df.columns}
 
 
-def column_modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
-    """Most frequent non-null value per column, the smallest on ties.
+def column_modes(df: DataFrame, columns: list[str]) -> dict[str, str]:
+    """Most frequent non-null value per column as text, the smallest on ties.
+
+    Text keeps zone-free timestamps as they are; Spark casts it back to the column's type.
 
     Counts come from one distributed group-by over (column, value); only one
     value per column reaches the driver.
     """
     if not columns:
         return {}
-    types = dict(df.dtypes)
     pairs = df.select(
         F.explode(
             F.array(
@@ -100,18 +101,7 @@ def column_modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
     best = counts.groupBy("column_name").agg(
         F.min_by("value", F.struct((-F.col("count")).alias("neg"), F.col("value").alias("v"))).alias("value")
     )
-    out = {}
-    for r in best.collect():
-        out[r["column_name"]] = r["value"]
-    typed = {}
-    for c in columns:
-        value = out.get(c)
-        typed[c] = value
-        if value is not None and types[c] != "string":
-            typed[c] = df.sparkSession.createDataFrame([(value,)], "v string").select(
-                F.col("v").cast(types[c])
-            ).first()[0]
-    return typed
+    return {r["column_name"]: r["value"] for r in best.collect()}
 
 
 def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:

@@ -17,6 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INFREQUENT = "infrequent"
+
+
+class PooledLevel(str):
+    """The name of the level that rare levels fold into, told apart from a real level of the same name."""
+
+
 SCALERS = ("standard", "minmax")
 
 
@@ -67,16 +73,16 @@ def fit_vocabulary(df: DataFrame, columns: list[str], min_frequency: float | Non
     for c in columns:
         levels = sorted(vocab[c])
         if rare[c]:
-            levels.append(INFREQUENT)
+            levels = [lv for lv in levels if lv != INFREQUENT] + [PooledLevel(INFREQUENT)]
         out[c] = levels
     return out
 
 
 def folded(col: str, levels: list[str]) -> Column:
     """The value if it is a kept level; otherwise 'infrequent' when that level exists, else null."""
-    kept = [lv for lv in levels if lv != INFREQUENT]
+    kept = [lv for lv in levels if not isinstance(lv, PooledLevel)]
     x = F.col(col).cast("string")
-    other = F.lit(INFREQUENT) if INFREQUENT in levels else F.lit(None).cast("string")
+    other = F.lit(INFREQUENT) if len(kept) < len(levels) else F.lit(None).cast("string")
     return F.when(x.isin(kept), x).otherwise(other) if kept else other
 
 

@@ -112,7 +112,7 @@ def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
     ap = average_precision(spark, folder)
     reg = registry(spark, folder)
     rows = ap.join(reg.select("model_key", "dataset"), "model_key", "inner")
-    best = rows.groupBy("dataset").agg(
+    best = rows.filter(F.col("auc_pr").isNotNull()).groupBy("dataset").agg(
         F.min_by(F.struct("model_key", "auc_pr"), F.struct((-F.col("auc_pr")).alias("n"), F.col("model_key").alias("k"))).alias("b")
     ).select("dataset", "b.model_key", "b.auc_pr")
     best = write_table(best, work_path(spark, "selected_model"))

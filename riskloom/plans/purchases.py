@@ -8,14 +8,12 @@ the cleaned and feature tables are written once and reused by later jobs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning, features, geo
-from riskloom.session import local_path, work_path
-from riskloom.sources.sinks import write_table
+from riskloom.session import work_path
+from riskloom.sources.sinks import write_table, written_table
 from riskloom.sources.tables import read_table
 
 FEATURE_COLUMNS = [
@@ -33,16 +31,20 @@ CATEGORICAL_FEATURES = ["source", "browser", "sex", "country"]
 _written: dict[tuple, str] = {}
 
 
+def _input_files(spark: SparkSession, folder: str) -> int:
+    """A digest of the names, sizes and times of a folder's files; it changes when a table does."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return hash(tuple(sorted(map(tuple, files.select("path", "length", "modificationTime").collect()))))
+
+
 def _reuse(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    """Write the table built by ``build`` once per application and folder, then reuse it."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), name)
-    path = _written.get(key)
-    if path is None or not os.path.exists(local_path(path)):
-        df = build()
-        path = work_path(spark, name)
-        write_table(df, path)
-        _written[key] = path
-    return spark.read.parquet(path)
+    """Write the table built by ``build`` once per application and state of the folder, then reuse it."""
+    key = (spark.sparkContext.applicationId, folder, _input_files(spark, folder), name)
+    known = written_table(spark, _written[key]) if key in _written else None
+    if known is not None:
+        return known
+    _written[key] = work_path(spark, name)
+    return write_table(build(), _written[key])
 
 
 def purchases(spark: SparkSession, folder: str) -> DataFrame:

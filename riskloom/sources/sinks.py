@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import local_path, makedirs_local
 
@@ -30,6 +31,16 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     raise ValueError(f"unknown format {fmt!r}")
 
 
+def written_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_summary(summary: dict, folder: str, name: str = "summary.json") -> str:
     """Write a small JSON summary document next to result tables."""
     makedirs_local(folder)

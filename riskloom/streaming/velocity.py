@@ -1,16 +1,15 @@
 """Live 24-hour device velocity and rule alerts with Structured Streaming.
 
-Purchases arrive in ``received_at`` order. A row is late when it arrives more
-than six hours after its purchase time; late rows go to a side table and count
-nowhere. Every micro-batch (``foreachBatch``) appends its accepted rows to a
-table partitioned by purchase day, then finalises the rows whose purchase time
-is at or before the *cutoff*: the greatest arrival time seen so far minus the
-lateness limit. No accepted row can still arrive for such a time, so the batch
-velocity operator (``operators.features``) gives their exact, final counts; it
-reads only the days the window can touch. Every batch writes to folders named
-by its batch id with overwrite, so a batch replayed after a failure or restart
-replaces its own output instead of adding to it: results are exactly once. When
-the input is exhausted, ``flush`` finalises the rows left after the last cutoff.
+A row is late when it arrives more than six hours after its purchase time; late
+rows go to a side table and count nowhere. Every micro-batch (``foreachBatch``)
+appends its accepted rows to a table partitioned by purchase day, then counts the
+rows up to the *cutoff*: the greatest arrival time seen so far minus the lateness
+limit. Files may come in any order. If a batch brings accepted rows from before
+the last cutoff, the later rows of their devices are counted again, and readers see the
+latest count of each purchase. Every batch writes to folders named by its batch
+id with overwrite, so a batch replayed after a failure or restart replaces its
+own output. When the input is exhausted, ``flush`` counts the rows left after
+the last cutoff.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import add_velocity_features
+from riskloom.sources.sinks import written_table
 
 LATE_AFTER = dt.timedelta(hours=6)
 WINDOW = dt.timedelta(hours=24)
@@ -59,12 +59,8 @@ class VelocityStream:
         base = f"{self.out}/{table}"
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
-    def _read(self, table: str, schema: str | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            return reader.parquet(self._path(table))
-        except Exception:
-            return None
+    def _read(self, table: str) -> DataFrame | None:
+        return written_table(self.spark, self._path(table))
 
     def _previous_progress(self, batch_id: int):
         prog = self._read("progress")
@@ -90,37 +86,45 @@ class VelocityStream:
         progress = self.spark.createDataFrame(
             [(batch_id, max_received, cutoff)], "batch_id long, max_received timestamp_ntz, cutoff timestamp_ntz"
         )
+        earliest = None
+        if prev_cut is not None:
+            earliest = accepted.filter(F.col("purchase_time") <= ts(prev_cut)).agg(F.min("purchase_time")).first()[0]
         batch.unpersist()
-        if cutoff is not None and (prev_cut is None or cutoff > prev_cut):
-            self._finalise(batch_id, prev_cut, cutoff)
+        if cutoff is not None and (prev_cut is None or cutoff > prev_cut or earliest is not None):
+            self._finalise(batch_id, prev_cut, cutoff, earliest)
         progress.write.mode("overwrite").parquet(self._path("progress", batch_id))
 
-    def _finalise(self, batch_id: int, after, upto) -> None:
+    def _finalise(self, batch_id: int, after, upto, earliest=None) -> None:
+        """Count the rows in (after, upto], and again those since ``earliest`` of devices with older rows in this batch."""
         accepted = self._read("accepted")
         if accepted is None:
             return
-        lo_day = (after - WINDOW).date() if after is not None else None
-        rows = accepted
-        if lo_day is not None:
-            rows = rows.filter(F.col("day") >= F.lit(lo_day))
-        rows = rows.filter(F.col("day") <= F.lit(upto.date())).filter(F.col("batch_id") <= batch_id)
-        rows = rows.drop("day", "batch_id").dropDuplicates(["txn_id"])
+        rows = accepted.filter(F.col("day") <= F.lit(upto.date())).filter(F.col("batch_id") <= batch_id)
         if after is not None:
-            rows = rows.filter(F.col("purchase_time") > ts(after - WINDOW))
+            since = (after if earliest is None else earliest) - WINDOW
+            rows = rows.filter(F.col("day") >= F.lit(since.date())).filter(F.col("purchase_time") > ts(since))
         rows = rows.filter(F.col("purchase_time") <= ts(upto))
-        due = add_velocity_features(rows, 24.0)
+        older = None
+        if earliest is not None:
+            older = rows.filter(F.col("batch_id") == batch_id).filter(F.col("purchase_time") <= ts(after))
+            older = older.select("txn_id", "device_id").persist()
+        due = add_velocity_features(rows.drop("day", "batch_id").dropDuplicates(["txn_id"]), 24.0)
         if after is not None:
-            due = due.filter(F.col("purchase_time") > ts(after))
-        done = self._read("progress_txn")
-        if done is not None:
-            due = due.join(done.filter(F.col("batch_id") < batch_id).select("txn_id"), "txn_id", "left_anti")
+            new = due.filter(F.col("purchase_time") > ts(after))
+            if older is not None:
+                past = due.filter(F.col("purchase_time") <= ts(after)).filter(F.col("purchase_time") >= ts(earliest))
+                again = past.join(older.select("device_id").distinct(), "device_id", "left_semi")
+                nameless = past.filter(F.col("device_id").isNull()).join(older.select("txn_id").distinct(), "txn_id", "left_semi")
+                new = new.unionByName(again).unionByName(nameless)
+            due = new
         due = due.persist()
-        due.select("txn_id").write.mode("overwrite").parquet(self._path("progress_txn", batch_id))
         results = due.filter(F.col("device_id").isNotNull()).select(*RESULT_COLUMNS)
         results.write.mode("overwrite").parquet(self._path("results", batch_id))
         alerts = alert_flags(due).filter(F.col("fast_signup") | F.col("high_velocity")).select(*ALERT_COLUMNS)
         alerts.write.mode("overwrite").parquet(self._path("alerts", batch_id))
         due.unpersist()
+        if older is not None:
+            older.unpersist()
 
     def flush(self) -> None:
         """Finalise every accepted row after the last cutoff (call once the input is exhausted)."""
@@ -141,11 +145,17 @@ class VelocityStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         return writer.start()
 
+    def _latest(self, table: str, columns: list[str]) -> DataFrame:
+        """The last version of each purchase's row. A count only grows, so an alert never has to be taken back."""
+        rows = self.spark.read.parquet(self._path(table))
+        last = rows.groupBy("txn_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
+        return last.select("row.*")
+
     def results(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("results")).select(*RESULT_COLUMNS)
+        return self._latest("results", RESULT_COLUMNS)
 
     def alerts(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("alerts")).select(*ALERT_COLUMNS)
+        return self._latest("alerts", ALERT_COLUMNS)
 
     def late_rows(self) -> DataFrame:
         return self.spark.read.parquet(self._path("late"))

@@ -63,6 +63,27 @@ def test_velocity_stream_survives_restart_in_small_batches(spark, odd, tmp_path)
     assert ((late.received_at - late.purchase_time) > pd.Timedelta(hours=6)).all()
 
 
+def test_velocity_stream_ignores_arrival_order_of_files(spark, odd, tmp_path):
+    landing = tmp_path / "landing"
+    files = land_in_parts(os.path.join(odd, "purchases.parquet"), str(tmp_path / "all"), "received_at", 4)
+    landing.mkdir()
+    job = VelocityStream(spark, str(tmp_path / "out"))
+    for k in (2, 0, 3, 1):
+        os.link(files[k], landing / os.path.basename(files[k]))
+        job.start(spark.readStream.schema(PURCHASES_SCHEMA).parquet(str(landing)), str(tmp_path / "ckpt")).awaitTermination()
+    job.flush()
+    assert_same(job.results().toPandas(), run_sql(odd, ST.STREAMING_DEVICE_VELOCITY_SQL), key=["txn_id"])
+    assert_same(job.alerts().toPandas(), run_sql(odd, ST.STREAMING_RULE_ALERTS_SQL), key=["txn_id"])
+
+
+def test_velocity_stream_stops_on_a_broken_table(spark, tmp_path):
+    broken = tmp_path / "progress" / "batch_id=0"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_text("this is not a Parquet file")
+    with pytest.raises(Exception):
+        VelocityStream(spark, str(tmp_path))._previous_progress(1)
+
+
 def test_score_monitor_updates_open_days_across_batches(spark, odd, tmp_path):
     landing = str(tmp_path / "scores")
     land_in_parts(os.path.join(odd, "score_log.parquet"), landing, "scored_at", 5)
