@@ -8,7 +8,7 @@ the cleaned and feature tables are written once and reused by later jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning, features, geo
@@ -122,6 +122,14 @@ def fraud_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def top_fraud_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten countries with the highest fraud rate among those with at least 100 cleaned purchases, ranked."""
+    feats = feature_table(spark, folder).select("country", "class")
+    top = geo.top_fraud_countries(feats, 10, group_col="country", min_count=100)
+    order = Window.orderBy(F.desc("fraud_rate"), F.desc("transactions"), "country")
+    return top.select(F.row_number().over(order).alias("rank"), "country", "transactions", "frauds", "fraud_rate")
+
+
 def fraud_rate_by_country_fresh(spark: SparkSession, folder: str) -> DataFrame:
     """The same report computed from the raw tables in one plan (no reused tables)."""
     feats = build_features(cleaning.clean_fraud_data(purchases(spark, folder)), ip_ranges(spark, folder))
