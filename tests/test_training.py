@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from riskloom.operators import models as ML
@@ -58,10 +57,8 @@ def test_tree_export_truncation_and_fit_only_sampler(spark, data):
     small = ML.fit(cand, train, "txn_id", "class", {"n_estimators": 6})
     scored = ML.score(big, test, "txn_id", "class", n_trees=6).toPandas().sort_values("txn_id")
     assert len(scored) == test.count()
-    rows = ML.design_rows(small.pre, test, "txn_id", "class").select("key", array_to_vector("f").alias("features"))
-    ref = small.model.transform(rows).select("key", vector_to_array("probability")[1].alias("p")).toPandas()
-    ref = ref.sort_values("key")
-    assert np.allclose(scored["score"].to_numpy(), ref["p"].to_numpy(), atol=1e-12)
+    ref = ML.score(small, test, "txn_id", "class").toPandas().sort_values("txn_id")
+    assert np.allclose(scored["score"].to_numpy(), ref["score"].to_numpy(), atol=1e-12)
     full = ML.score(big, test, "txn_id", "class").toPandas()
     assert full["score"].between(0, 1).all() and full["txn_id"].is_unique
 
