@@ -79,13 +79,12 @@ def tree_shap(spark, ensemble: TreeEnsemble) -> Column:
 
 
 def spread(df: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Hash-spread rows over at least one partition per core before CPU-heavy Python work.
+    """Hash-spread rows over the session's shuffle partitions, at least one per core, before CPU-heavy Python work.
 
-    Small inputs would otherwise reach the UDF in a single coalesced partition;
-    large inputs keep (at least) their own number of partitions.
+    Small inputs would otherwise reach the UDF in a single coalesced partition.
     """
-    sc = df.sparkSession.sparkContext
-    n = max(df.rdd.getNumPartitions(), sc.defaultParallelism)
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return df.repartition(n, *key_cols)
 
 
