@@ -47,7 +47,8 @@ class TreeEnsemble:
         for t in self.tree_ids:
             offsets.append(total)
             total += max(by_tree[t]) + 1
-        size = total
+        # The last entry stands for a node that isn't there: a walk that comes to it ends and adds nothing.
+        size, nowhere = total + 1, total
         self.feat = np.full(size, -1, dtype=np.int64)
         self.thr = np.zeros(size)
         self.yes = np.zeros(size, dtype=np.int64)
@@ -61,17 +62,14 @@ class TreeEnsemble:
             for nid, n in by_tree[t].items():
                 g = off + nid
                 self.cover[g] = float(n.get("cover") or 0.0)
-                children = [n.get("yes_node"), n.get("no_node"), n.get("missing_node")]
-                is_split = (
-                    n.get("feature") is not None
-                    and n.get("threshold") is not None
-                    and not np.isnan(n["threshold"])
-                    and all(c is not None and int(c) in by_tree[t] for c in children)
-                )
-                if is_split:
+                if n.get("feature") is not None:
+                    # No value is below a missing threshold.
                     self.feat[g] = index[n["feature"]]
-                    self.thr[g] = float(n["threshold"])
-                    self.yes[g], self.no[g], self.miss[g] = (off + int(c) for c in children)
+                    self.thr[g] = np.nan if n.get("threshold") is None else float(n["threshold"])
+                    self.yes[g], self.no[g], self.miss[g] = (
+                        off + int(c) if c is not None and int(c) in by_tree[t] else nowhere
+                        for c in (n.get("yes_node"), n.get("no_node"), n.get("missing_node"))
+                    )
                 else:
                     lv = n.get("leaf_value")
                     self.leaf[g] = 0.0 if lv is None or np.isnan(lv) else float(lv)
@@ -118,6 +116,8 @@ class TreeEnsemble:
                     continue
                 parent = self.cover[g]
                 for child, is_yes in ((self.yes[g], True), (self.no[g], False)):
+                    if child == len(self.feat) - 1:
+                        continue
                     share = self.cover[child] / parent if parent > 0 else 0.5
                     follows_missing = self.miss[g] == child
                     stack.append(

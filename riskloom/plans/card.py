@@ -230,17 +230,13 @@ FROM m
 
 TREE_WALK_TEMPLATE = """
 nd AS (SELECT * FROM tree_nodes WHERE model_key = '{model}'),
-ns AS (SELECT nd.*, (nd.feature IS NOT NULL AND nd.threshold IS NOT NULL AND NOT isnan(nd.threshold)
-                     AND EXISTS (SELECT 1 FROM nd y WHERE y.tree_id = nd.tree_id AND y.node_id = nd.yes_node)
-                     AND EXISTS (SELECT 1 FROM nd o WHERE o.tree_id = nd.tree_id AND o.node_id = nd.no_node)
-                     AND EXISTS (SELECT 1 FROM nd q WHERE q.tree_id = nd.tree_id AND q.node_id = nd.missing_node))
-                    AS is_split FROM nd),
+ns AS (SELECT nd.*, nd.feature IS NOT NULL AS is_split FROM nd),
 walk(row_key, tree_id, node_id) AS (
   SELECT k.row_key, t.tree_id, 0 FROM (SELECT DISTINCT row_key FROM fl) k, (SELECT DISTINCT tree_id FROM ns) t
   UNION ALL
   SELECT w.row_key, w.tree_id,
          CASE WHEN fl.value IS NULL OR isnan(fl.value) THEN ns.missing_node
-              WHEN fl.value < ns.threshold THEN ns.yes_node ELSE ns.no_node END
+              WHEN fl.value < ns.threshold AND NOT isnan(ns.threshold) THEN ns.yes_node ELSE ns.no_node END
   FROM walk w JOIN ns ON ns.tree_id = w.tree_id AND ns.node_id = w.node_id AND ns.is_split
   JOIN fl ON fl.row_key = w.row_key AND fl.feature = ns.feature),
 leaves AS (SELECT w.row_key, sum(coalesce(CASE WHEN isnan(ns.leaf_value) THEN 0 ELSE ns.leaf_value END, 0)) AS s
