@@ -1,20 +1,20 @@
 """Feature attributions and what is summarised from them.
 
-An attribution table is long: one row per (row key, feature) with the raw
-``value``, its ``shap`` contribution to the margin, the row's ``base_value``
-and its ``label``. Per-row reports (top contributors, waterfall) use windows
-partitioned by the row key, bounded by the number of model features; global
-summaries are grouped aggregates over the whole table.
+Attributions are first held by row: the row's columns, its ``base_value`` and ``parts``, an
+array with one (feature, value, shap) per model feature. Reports on single rows (top
+contributors, waterfall) sort that array in place, so no row is shuffled. ``by_feature``
+gives the long layout, one row per (row key, feature), which global summaries aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.prefix import exact_rank
 from riskloom.functions.quantiles import exact_quantiles
-from riskloom.operators.scoring import INTERCEPT, feature_column
+from riskloom.operators.scoring import INTERCEPT, feature_column, tree_shap
+from riskloom.operators.trees import TreeEnsemble
 
 QUANTILE_EDGES = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 OTHER = "other features"
@@ -24,9 +24,7 @@ def _present(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def linear_attributions(
-    df: DataFrame, key: str, intercept: float, terms: list[tuple[str, float]], label: str = "class"
-) -> DataFrame:
+def linear_parts(df: DataFrame, keep: list[Column], intercept: float, terms: list[tuple[str, float]]) -> DataFrame:
     """coefficient × (value − mean) per term; 0 for a missing value; base = intercept + Σ coefficient × mean."""
     means_row = df.agg(*[F.avg(F.when(_present(feature_column(t)), feature_column(t))).alias(f"m{i}")
                          for i, (t, _) in enumerate(terms)]).first()
@@ -37,9 +35,30 @@ def linear_attributions(
         v = feature_column(term)
         shap = F.when(_present(v), F.lit(coef) * (v - F.lit(mean))).otherwise(F.lit(0.0))
         structs.append(F.struct(F.lit(term).alias("feature"), v.alias("value"), shap.alias("shap")))
-    return df.select(
-        F.col(key), F.inline(F.array(*structs)), F.lit(base).alias("base_value"), F.col(label).cast("int").alias("label")
-    ).select(key, "feature", "value", "shap", "base_value", "label")
+    return df.select(*keep, F.lit(base).alias("base_value"), F.array(*structs).alias("parts"))
+
+
+def tree_parts(df: DataFrame, keep: list[Column], model: TreeEnsemble) -> DataFrame:
+    """Exact Shapley values of the trees' margin for each feature; base = the margin expected of no row in particular."""
+    names = F.array(*[F.lit(f) for f in model.features])
+    values = F.array(*[feature_column(f) for f in model.features])
+    # The values are computed in a projection of their own, once per row.
+    wide = df.select(*keep, values.alias("_v"), tree_shap(df.sparkSession, model).alias("_s"))
+    parts = F.arrays_zip(names.alias("feature"), F.col("_v").alias("value"), F.col("_s").alias("shap"))
+    return wide.select("*", F.lit(float(model.expected)).alias("base_value"), parts.alias("parts")).drop("_v", "_s")
+
+
+def by_feature(rows: DataFrame) -> DataFrame:
+    """One row per feature of each attributed row."""
+    return rows.select(*[c for c in rows.columns if c != "parts"], F.inline("parts"))
+
+
+def linear_attributions(
+    df: DataFrame, key: str, intercept: float, terms: list[tuple[str, float]], label: str = "class"
+) -> DataFrame:
+    """The attributions of a logistic model in long layout."""
+    rows = linear_parts(df, [F.col(key), F.col(label).cast("int").alias("label")], intercept, terms)
+    return by_feature(rows).select(key, "feature", "value", "shap", "base_value", "label")
 
 
 def attribution_importance(attr: DataFrame) -> DataFrame:
@@ -56,36 +75,49 @@ def top_features(importance: DataFrame, n: int = 3) -> list[str]:
     return [r["feature"] for r in rows]
 
 
-def top_contributors(attr: DataFrame, key: str, n: int = 6) -> DataFrame:
-    """Per row, its ``n`` largest |shap| features (ties by name) with their direction."""
-    w = Window.partitionBy(key).orderBy(F.desc(F.abs("shap")), F.asc("feature"))
-    ranked = attr.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= n)
-    return ranked.select(
+def _largest_first(digits: int | None) -> Column:
+    """The parts of a row, largest |shap| first, ties by name; sizes compare to ``digits`` decimals if given."""
+    size = F.abs if digits is None else lambda x: F.round(F.abs(x), digits)
+    return F.array_sort(F.transform("parts", lambda p: F.struct(
+        (-size(p["shap"])).alias("order"), p["feature"].alias("feature"), p["value"].alias("value"), p["shap"].alias("shap"))))
+
+
+def top_contributors(rows: DataFrame, key: str, n: int = 6, digits: int | None = None) -> DataFrame:
+    """Per attributed row, its ``n`` largest |shap| features (ties by name) with their direction."""
+    top = rows.select(key, F.posexplode(F.slice(_largest_first(digits), 1, n)).alias("place", "part"))
+    return top.select(
         key,
-        F.col("position").cast("int"),
-        "feature",
-        "value",
-        "shap",
-        F.when(F.col("shap") > 0, "toward fraud").otherwise("toward legit").alias("direction"),
+        (F.col("place") + 1).cast("int").alias("position"),
+        "part.feature",
+        "part.value",
+        "part.shap",
+        F.when(F.col("part.shap") > 0, "toward fraud").otherwise("toward legit").alias("direction"),
     )
 
 
-def waterfall(attr: DataFrame, key: str, steps: int = 9) -> DataFrame:
+def waterfall(rows: DataFrame, key: str, steps: int = 9) -> DataFrame:
     """Running log-odds from the base value, largest |shap| first, the rest pooled as one last step."""
-    w = Window.partitionBy(key).orderBy(F.desc(F.abs("shap")), F.asc("feature"))
-    ranked = attr.withColumn("_pos", F.row_number().over(w))
-    head = ranked.filter(F.col("_pos") <= steps).select(key, F.col("_pos").alias("step"), "feature", "shap", "base_value")
-    tail = (
-        ranked.filter(F.col("_pos") > steps)
-        .groupBy(key)
-        .agg(F.sum("shap").alias("shap"), F.first("base_value").alias("base_value"))
-        .select(key, F.lit(steps + 1).alias("step"), F.lit(OTHER).alias("feature"), "shap", "base_value")
-    )
-    both = head.unionByName(tail)
-    run = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return both.select(
-        key, F.col("step").cast("int"), "feature", "shap", (F.col("base_value") + F.sum("shap").over(run)).alias("running")
-    )
+    def total(parts: Column) -> Column:
+        return F.aggregate(parts, F.lit(0.0), lambda a, x: a + x["shap"])
+
+    def step(feature: Column, shap: Column) -> Column:
+        return F.struct(feature.alias("feature"), shap.alias("shap"))
+
+    ordered = rows.select(key, "base_value", _largest_first(None).alias("parts"))
+    head = F.transform(F.slice("parts", 1, steps), lambda p: step(p["feature"], p["shap"]))
+    rest = F.array(step(F.lit(OTHER), total(F.slice("parts", steps + 1, F.greatest(F.size("parts"), F.lit(1))))))
+    taken = F.when(F.size("parts") > steps, F.concat(head, rest)).otherwise(head)
+    taken = ordered.select(key, "base_value", taken.alias("taken"))
+    runs = F.transform("taken", lambda p, i: F.struct(
+        (i + 1).cast("int").alias("step"), p["feature"].alias("feature"), p["shap"].alias("shap"),
+        (F.col("base_value") + total(F.slice("taken", F.lit(1), i + 1))).alias("running")))
+    return taken.select(key, F.inline(runs))
+
+
+def preset_bins(spark: SparkSession, edges: dict[str, list[float]]) -> DataFrame:
+    """Given edges in the layout of ``effect_bins``."""
+    rows = [(f, "preset", i, float(e)) for f, given in edges.items() for i, e in enumerate(given)]
+    return spark.createDataFrame(rows, "feature string, mode string, edge_index int, edge double")
 
 
 def effect_bins(attr: DataFrame, feature_names: list[str], max_exact: int = 20) -> DataFrame:
@@ -106,8 +138,11 @@ def effect_bins(attr: DataFrame, feature_names: list[str], max_exact: int = 20)
     return exact.unionByName(quant).withColumn("edge_index", F.col("edge_index").cast("int"))
 
 
-def effect_shape(attr: DataFrame, bins: DataFrame) -> DataFrame:
-    """n, mean shap, direction and label rate per exact value or right-closed bin ``(lo, hi]``."""
+def effect_shape(attr: DataFrame, bins: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """n, mean shap, direction and label rate per exact value or right-closed bin ``(lo, hi]``.
+
+    A value within ``tolerance`` of an edge counts as on it.
+    """
     modes = bins.select("feature", "mode").distinct()
     rows = attr.filter(F.col("value").isNotNull()).join(F.broadcast(modes), "feature", "inner")
     exact = (
@@ -118,16 +153,16 @@ def effect_shape(attr: DataFrame, bins: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("feature").orderBy("edge_index")
     intervals = (
-        bins.filter(F.col("mode") == "quantile")
+        bins.filter(F.col("mode") != "exact")
         .withColumn("bucket_lo", F.lag("edge").over(w))
         .select("feature", "bucket_lo", F.col("edge").alias("bucket_hi"))
         .filter(F.col("bucket_lo").isNotNull())
     )
-    quant_rows = rows.filter(F.col("mode") == "quantile").withColumnRenamed("feature", "_f")
+    quant_rows = rows.filter(F.col("mode") != "exact").withColumnRenamed("feature", "_f")
     cond = (
         (F.col("_f") == F.col("feature"))
-        & (F.col("value") > F.col("bucket_lo"))
-        & (F.col("value") <= F.col("bucket_hi"))
+        & (F.col("value") > F.col("bucket_lo") + tolerance)
+        & (F.col("value") <= F.col("bucket_hi") + tolerance)
     )
     binned = (
         quant_rows.join(F.broadcast(intervals), cond, "inner")

@@ -105,7 +105,7 @@ class TreeEnsemble:
     # ---- attribution -----------------------------------------------------------------------
 
     def _build_paths(self) -> None:
-        paths = []  # (leaf value, [(feature, threshold, child_kind, missing_follows, share)])
+        paths = []  # (leaf value, [(feature, threshold, whether lower, other and missing values follow, share)])
         for root in self.roots:
             stack = [(int(root), [], 0)]
             while stack:
@@ -115,23 +115,23 @@ class TreeEnsemble:
                     paths.append((self.leaf[g], conds))
                     continue
                 parent = self.cover[g]
-                for child, is_yes in ((self.yes[g], True), (self.no[g], False)):
+                yes, no, miss = int(self.yes[g]), int(self.no[g]), int(self.miss[g])
+                for child in dict.fromkeys((yes, no, miss)):
                     if child == len(self.feat) - 1:
                         continue
-                    share = self.cover[child] / parent if parent > 0 else 0.5
-                    follows_missing = self.miss[g] == child
-                    stack.append(
-                        (int(child), conds + [(int(self.feat[g]), self.thr[g], is_yes, follows_missing, share)], depth + 1)
-                    )
+                    # A node that only missing values reach has no share of the others.
+                    share = (self.cover[child] / parent if parent > 0 else 0.5) if child in (yes, no) else 0.0
+                    follows = (child == yes, child == no, child == miss)
+                    stack.append((child, conds + [(int(self.feat[g]), self.thr[g], follows, share)], depth + 1))
         m = max([len({c[0] for c in conds}) for _, conds in paths] + [1])
         p = len(paths)
         self.path_leaf = np.array([lv for lv, _ in paths], dtype=float)
         self.path_fid = np.full((p, m), len(self.all_features), dtype=np.int64)
         self.path_b = np.ones((p, m))
-        s_path, s_slot, s_feat, s_thr, s_yes, s_miss = [], [], [], [], [], []
+        s_path, s_slot, s_feat, s_thr, s_follows = [], [], [], [], []
         for pi, (_, conds) in enumerate(paths):
             slots: dict[int, int] = {}
-            for f, thr, is_yes, follows_missing, share in conds:
+            for f, thr, follows, share in conds:
                 slot = slots.setdefault(f, len(slots))
                 self.path_fid[pi, slot] = f
                 self.path_b[pi, slot] *= share
@@ -139,14 +139,12 @@ class TreeEnsemble:
                 s_slot.append(slot)
                 s_feat.append(f)
                 s_thr.append(thr)
-                s_yes.append(is_yes)
-                s_miss.append(follows_missing)
+                s_follows.append(follows)
         self.s_path = np.array(s_path, dtype=np.int64)
         self.s_slot = np.array(s_slot, dtype=np.int64)
         self.s_feat = np.array(s_feat, dtype=np.int64)
         self.s_thr = np.array(s_thr, dtype=float)
-        self.s_yes = np.array(s_yes, dtype=bool)
-        self.s_miss = np.array(s_miss, dtype=bool)
+        self.s_yes, self.s_no, self.s_miss = np.array(s_follows, dtype=bool).reshape(-1, 3).T
         self.path_len = m
         self.weights = np.array([factorial(k) * factorial(m - k - 1) / factorial(m) for k in range(m)])
         self.expected = self.base_margin + float((self.path_leaf * self.path_b.prod(axis=1)).sum())
@@ -174,14 +172,14 @@ class TreeEnsemble:
         order = np.lexsort((self.s_slot, self.s_path))
         self.s_order = order
         keys = self.s_path[order] * m + self.s_slot[order]
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
         self.g_starts = starts
         self.g_path = self.s_path[order][starts]
         self.g_bit = (1 << self.s_slot[order][starts]).astype(np.int64)
         has = np.zeros((p, m), dtype=bool)
         has[self.g_path, self.s_slot[order][starts]] = True
         self.pad_bits = ((~has) * (1 << np.arange(m))[None, :]).sum(axis=1).astype(np.int64)
-        self.p_starts = np.flatnonzero(np.r_[True, self.g_path[1:] != self.g_path[:-1]])
+        self.p_starts = np.flatnonzero(np.r_[True, self.g_path[1:] != self.g_path[:-1]][: len(starts)])
         self.p_of_start = self.g_path[self.p_starts]
         assign = np.zeros((len(self.all_features) + 1, p * m))
         assign[self.path_fid.reshape(-1), np.arange(p * m)] = 1.0
@@ -193,6 +191,8 @@ class TreeEnsemble:
             self._build_tables()
         n = x.shape[0]
         out = np.zeros((n, len(self.all_features)))
+        if not len(self.s_path):
+            return out[:, : len(self.features)]  # no tree splits
         for start in range(0, n, chunk):
             out[start : start + chunk] = self._shap_chunk(x[start : start + chunk]).T
         return out[:, : len(self.features)]
@@ -202,9 +202,8 @@ class TreeEnsemble:
         p, m = self.path_fid.shape
         order = self.s_order
         v = xs[:, self.s_feat[order]]  # rows × splits, grouped by (path, slot)
-        follow = np.where(
-            np.isnan(v), self.s_miss[order][None, :], (v < self.s_thr[order][None, :]) == self.s_yes[order][None, :]
-        )
+        below = np.where(v < self.s_thr[order], self.s_yes[order], self.s_no[order])
+        follow = np.where(np.isnan(v), self.s_miss[order], below)
         followed = np.logical_and.reduceat(follow, self.g_starts, axis=1)  # rows × (path, feature) groups
         bits = followed * self.g_bit[None, :]
         pattern = np.broadcast_to(self.pad_bits[None, :], (b, p)).copy()

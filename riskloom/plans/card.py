@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.quantiles import quantile_columns
-from riskloom.operators import cleaning, profiling, scoring
+from riskloom.operators import attribution, cleaning, profiling, scoring
 from riskloom.plans.purchases import CLEAN_PURCHASES_SQL, _reuse, cleaned_purchases
 from riskloom.session import work_path
 from riskloom.sources.sinks import write_table
@@ -96,14 +96,8 @@ def tree_shap_attributions(spark: SparkSession, folder: str) -> DataFrame:
     """Exact Shapley attributions of the tree model's margin for every distinct card transaction."""
     model = card_tree_model(spark, folder)
     rows = scoring.spread(distinct_card(spark, folder), ["card_txn_id"])
-    shap = scoring.tree_shap(spark, model)
-    names = F.array(*[F.lit(f) for f in model.features])
-    values = F.array(*[scoring.feature_column(f) for f in model.features])
-    wide = rows.select("card_txn_id", values.alias("_v"), shap.alias("_s"))
-    out = wide.select(
-        "card_txn_id", F.inline(F.arrays_zip(names.alias("feature"), F.col("_v").alias("value"), F.col("_s").alias("shap")))
-    )
-    return out.withColumn("base_value", F.lit(float(model.expected)))
+    return attribution.by_feature(attribution.tree_parts(rows, [F.col("card_txn_id")], model)).select(
+        "card_txn_id", "feature", "value", "shap", "base_value")
 
 
 def outcome_amount_cohorts(spark: SparkSession, folder: str) -> DataFrame:

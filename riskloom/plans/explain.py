@@ -25,6 +25,11 @@ def _attributions(spark: SparkSession, folder: str) -> DataFrame:
     return A.linear_attributions(distinct_card(spark, folder), KEY, intercept, terms, "class")
 
 
+def _parts(spark: SparkSession, folder: str) -> DataFrame:
+    intercept, terms = scoring.linear_terms_of(read_table(spark, folder, "linear_terms"), LINEAR_MODEL)
+    return A.linear_parts(distinct_card(spark, folder), [F.col(KEY)], intercept, terms)
+
+
 def linear_attributions(spark: SparkSession, folder: str) -> DataFrame:
     """Per row and feature: raw value, coefficient × (value − mean), base value and label."""
     return _attributions(spark, folder)
@@ -41,12 +46,12 @@ def _top3(spark: SparkSession, folder: str) -> list[str]:
 
 def top_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Six largest attributions of every explained row."""
-    return A.top_contributors(_attributions(spark, folder), KEY, 6)
+    return A.top_contributors(_parts(spark, folder), KEY, 6)
 
 
 def waterfall_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Running log-odds per explained row, nine largest steps then the pooled rest."""
-    return A.waterfall(_attributions(spark, folder), KEY, 9)
+    return A.waterfall(_parts(spark, folder), KEY, 9)
 
 
 def effect_bins(spark: SparkSession, folder: str) -> DataFrame:

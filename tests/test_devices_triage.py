@@ -60,3 +60,7 @@ def test_walk_through_a_damaged_tree():
     model = TreeEnsemble([{**split, "node_id": 0}, *leaves], ["x"])
     assert model.margin(x).tolist() == [3.0, 0.0]
     assert np.allclose(model.expected + model.shap_values(x).sum(axis=1), [3.0, 0.0])
+    only_missing = {**split, "node_id": 0, "threshold": 1.0, "yes_node": None, "missing_node": 1}
+    model = TreeEnsemble([only_missing, *leaves], ["x"])
+    assert model.margin(x).tolist() == [0.0, 1.0]
+    assert np.allclose(model.expected + model.shap_values(x).sum(axis=1), [0.0, 1.0])
