@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def safe_ratio(num: Column, den: Column, zero: float | None = 0.0) -> Column:
-    """num / den, or ``zero`` when den is 0 or null (never an error under ANSI mode)."""
-    ratio = F.try_divide(num.cast("double"), den.cast("double"))
-    return ratio if zero is None else F.coalesce(ratio, F.lit(zero))
-
-
-def round_half_even(col: Column, digits: int) -> Column:
-    return F.bround(col, digits)
-
-
 def is_missing(col: Column, data_type: str) -> Column:
     """Null, or NaN for floating columns."""
     if data_type in ("double", "float"):

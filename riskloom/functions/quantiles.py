@@ -36,7 +36,11 @@ def value_block(x: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float]) -> DataFrame:
-    """(group..., p, value): exact interpolated quantiles of non-null, non-NaN values per group."""
+    """(group..., p, value): exact interpolated quantiles of non-null, non-NaN values per group.
+
+    Groups are columns or classes: few, whatever the number of rows. The table of target ranks, two for each group
+    and quantile, is therefore sent to all tasks.
+    """
     x = F.col(value_col).cast("double")
     values = df.select(*group_cols, x.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     distinct = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -46,14 +50,13 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
         *group_cols, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
     ).withColumn("_pos", F.col("p") * (F.col("_n") - 1))
     ends = targets.select(
-        *group_cols, "p", "_pos",
+        *[F.col(c).alias(f"_g_{c}") for c in group_cols], "p", "_pos",
         F.explode(F.array(F.floor("_pos").cast("long"), F.ceil("_pos").cast("long"))).alias("_r"),
     ).distinct()
-    cond = [ranked[c].eqNullSafe(ends[c]) for c in group_cols] + [
-        ranked["cum__c"] - ranked["_c"] <= ends["_r"],
-        ends["_r"] < ranked["cum__c"],
-    ]
-    picked = ends.join(ranked, cond, "inner").select(*[ends[c] for c in group_cols], "p", "_pos", "_r", "_v")
+    inside = (F.col("cum__c") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("cum__c"))
+    for c in group_cols:
+        inside &= F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    picked = ranked.join(F.broadcast(ends), inside, "inner")
     per = picked.groupBy(*group_cols, "p").agg(
         F.min_by("_v", "_r").alias("_lo"), F.max_by("_v", "_r").alias("_hi"), F.first("_pos").alias("_pos")
     )

@@ -1,4 +1,4 @@
-"""Cleaning: type repair, de-duplication, missing-value report and imputation.
+"""Cleaning: de-duplication, missing-value report and imputation.
 
 Statistics that decide the output schema (null shares, medians, modes) are
 computed in one aggregation job each and reach the driver as a single small
@@ -19,22 +19,6 @@ from riskloom.session import cut_lineage
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
-PURCHASE_TEXT_COLUMNS = ["source", "browser", "sex"]
-
-
-def correct_fraud_dtypes(df: DataFrame) -> DataFrame:
-    """Parse the two timestamps (bad text gives null), keep categoricals as text, IP as double."""
-    out = df
-    for name in ("signup_time", "purchase_time"):
-        if name in df.columns:
-            out = out.withColumn(name, F.col(name).cast("string").try_cast("timestamp_ntz"))
-    for name in PURCHASE_TEXT_COLUMNS:
-        if name in df.columns:
-            out = out.withColumn(name, F.col(name).cast("string"))
-    if "ip_address" in df.columns:
-        out = out.withColumn("ip_address", F.col("ip_address").cast("string").try_cast("double"))
-    return out
-
 
 def drop_duplicates(df: DataFrame, subset: list[str] | None = None, order_by: str | None = None) -> DataFrame:
     """Distinct rows (nulls equal, NaN equal NaN), or the first row per key subset.

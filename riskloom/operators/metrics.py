@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.prefix import running_totals
-
-CURVE_BLOCKS = 1024
+from riskloom.functions.quantiles import value_block
 
 
 def score_counts(scored: DataFrame, by: list[str], label: str = "class", score: str = "score") -> DataFrame:
@@ -28,8 +27,9 @@ def score_counts(scored: DataFrame, by: list[str], label: str = "class", score:
 
 
 def _score_block(score: Column) -> Column:
-    # descending score order: blocks are non-decreasing in -score; scores outside [0, 1] still work
-    return F.floor(-score * F.lit(CURVE_BLOCKS))
+    """Blocks in descending score order, finer toward 0 and 1, where the scores of rare events crowd."""
+    upper = F.lit(1 << 20) - value_block(1 - score)
+    return -F.when(F.isnan(score), F.lit(1 << 22)).when(score < 0.5, value_block(score)).otherwise(upper)
 
 
 def curve(counts: DataFrame, by: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INFREQUENT = "infrequent"
@@ -152,3 +152,20 @@ class PreprocessorModel(Model):
         arr = F.array(*[expr.cast("double") for _, expr in self.design_columns()])
         return df.select(*keep, array_to_vector(arr).alias(out))
 
+    def state(self, spark: SparkSession) -> DataFrame:
+        """The fitted statistics and levels as a small table, from which ``restored`` builds an equal model."""
+        rows = [(c, i, "numeric", *self.stats[c], None, False) for i, c in enumerate(self.numeric)]
+        for i, c in enumerate(self.categorical):
+            rows.append((c, i, "categorical", None, None, None, False))
+            rows += [(c, k, "level", None, None, str(level), isinstance(level, PooledLevel)) for k, level in enumerate(self.vocab[c])]
+        return spark.createDataFrame(
+            rows, "column_name string, place int, kind string, shift double, scale double, level string, pooled boolean")
+
+    @classmethod
+    def restored(cls, state: DataFrame) -> "PreprocessorModel":
+        rows = sorted(state.collect(), key=lambda r: r["place"])
+        numeric, categorical = ([r["column_name"] for r in rows if r["kind"] == k] for k in ("numeric", "categorical"))
+        stats = {r["column_name"]: (r["shift"], r["scale"]) for r in rows if r["kind"] == "numeric"}
+        vocab = {c: [PooledLevel(r["level"]) if r["pooled"] else r["level"] for r in rows
+                     if r["kind"] == "level" and r["column_name"] == c] for c in categorical}
+        return cls(numeric, categorical, stats, vocab)

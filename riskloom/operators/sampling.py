@@ -2,21 +2,24 @@
 
 Randomness is a 64-bit hash of ``(seed, row key)``, so every choice depends only
 on the seed and the key, never on partitioning or row order. Exact quotas are
-met by ranking rows within their group by that hash; the rank is computed
-block-wise (``functions.prefix.exact_rank``), so a class holding almost all
-rows is still spread over many tasks. Only per-class counts reach the driver.
+met by finding the hash at which a group's quota is reached: rows are counted by
+hash prefix, and only the prefix in which the quota runs out is looked at again.
+Rows are then marked where they lie, without a shuffle. Folds need every row's rank,
+which is computed block-wise (``functions.prefix.exact_rank``).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.prefix import exact_rank
 
 SEED = 42
+#: Hash bits resolved by one count, and the number of rows that may be sorted to find the last one of a quota.
+PREFIX_BITS, SORTED_ROWS = 12, 100_000
 
 
 def seeded_hash(key: str, seed: int = SEED):
@@ -47,19 +50,41 @@ def _ranked(df: DataFrame, key: str, groups: list[str], seed: int) -> DataFrame:
     return exact_rank(df.withColumn("_h", seeded_hash(key, seed)), groups, "_h", key, out_col="_rank").drop("_h")
 
 
-def _quota_column(label: str, quotas: dict) -> F.Column:
-    expr = F.lit(0)
-    for c, q in quotas.items():
-        expr = F.when(F.col(label) == F.lit(c), F.lit(int(q))).otherwise(expr)
-    return expr
+def first_by_hash(df: DataFrame, key: str, quota: int, seed: int = SEED) -> Column:
+    """True for exactly the ``quota`` rows of ``df`` with the smallest seeded hash; ``key`` is unique and never null."""
+    own = seeded_hash(key, seed)
+    rows, left, bits = df.select(own.alias("h"), F.col(key).alias("k")), quota, 0
+    if quota <= 0:
+        return F.lit(False)
+    while True:
+        bits += PREFIX_BITS
+        prefix = F.shiftright("h", 64 - bits)
+        for edge, n in sorted(rows.groupBy(prefix).count().collect()):
+            if n >= left:
+                break
+            left -= n
+        else:
+            return F.lit(True)
+        rows = rows.where(prefix == edge)
+        if n <= SORTED_ROWS or bits + PREFIX_BITS > 64:
+            last = rows.orderBy("h", "k").offset(left - 1).first()
+            return (own < last["h"]) | ((own == last["h"]) & (F.col(key) <= last["k"]))
+
+
+def _within_quotas(df: DataFrame, key: str, label: str, quotas: dict, seed: int) -> Column:
+    """True for the first rows of each class, as many as its quota."""
+    chosen = F.lit(False)
+    for value, quota in quotas.items():
+        own = F.col(label).eqNullSafe(F.lit(value))
+        chosen = F.when(own, first_by_hash(df.where(own), key, quota, seed)).otherwise(chosen)
+    return chosen
 
 
 def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split`` ('train' / 'test') with exact per-class test quotas."""
     quotas = split_quotas(class_counts(df, label), test_size)
-    ranked = _ranked(df, key, [label], seed)
-    split = F.when(F.col("_rank") <= _quota_column(label, quotas), F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("_rank")
+    test = _within_quotas(df, key, label, quotas, seed)
+    return df.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int = SEED) -> DataFrame:
@@ -78,16 +103,7 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int
 
 def seeded_sample(df: DataFrame, key: str, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
     """Exactly round(fraction × n) rows (half to even), chosen by the seeded hash of the key."""
-    n = df.count()
-    target = round(fraction * n)
-    ranked = _ranked(df, key, [], seed)
-    return ranked.filter(F.col("_rank") <= target).drop("_rank")
-
-
-def sample_n(df: DataFrame, key: str, n: int, seed: int = SEED, by: list[str] | None = None) -> DataFrame:
-    """At most ``n`` rows (per group when ``by`` is given), chosen by the seeded hash of the key."""
-    ranked = _ranked(df, key, by or [], seed)
-    return ranked.filter(F.col("_rank") <= n).drop("_rank")
+    return df.where(first_by_hash(df, key, round(fraction * df.count()), seed))
 
 
 def undersample(df: DataFrame, key: str, label: str, seed: int = SEED) -> DataFrame:
@@ -96,9 +112,7 @@ def undersample(df: DataFrame, key: str, label: str, seed: int = SEED) -> DataFr
     if len(counts) < 2:
         return df
     minority = min(counts, key=lambda c: (counts[c], c))
-    keep = counts[minority]
-    ranked = _ranked(df, key, [label], seed)
-    return ranked.filter((F.col(label) == minority) | (F.col("_rank") <= keep)).drop("_rank")
+    return df.where(_within_quotas(df, key, label, dict.fromkeys(counts, counts[minority]), seed))
 
 
 def positive_class_weight(df: DataFrame, label: str) -> tuple[int, int, float]:

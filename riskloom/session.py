@@ -7,7 +7,6 @@ Only a local-mode session without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,16 +59,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "riskloom", *parts, uuid.uuid4().hex])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can also be used with Python I/O."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def makedirs_local(path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def cut_lineage(df):
     """Reliable checkpoint of ``df`` in the shared checkpoint folder (eager), so later jobs start from it."""
     ensure_checkpoint_dir(df.sparkSession)

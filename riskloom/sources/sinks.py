@@ -7,13 +7,9 @@ executor only costs the tasks of the step it was running.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import local_path, makedirs_local
-
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` to ``path`` and return the written table read back with the same schema."""
@@ -39,12 +35,3 @@ def written_table(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-
-
-def write_summary(summary: dict, folder: str, name: str = "summary.json") -> str:
-    """Write a small JSON summary document next to result tables."""
-    makedirs_local(folder)
-    path = f"{local_path(folder).rstrip('/')}/{name}"
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump(summary, fh, indent=2, sort_keys=True, default=str)
-    return path

@@ -1,8 +1,7 @@
 """Scans of the raw fraud tables with explicit schemas.
 
-Every loader reads Parquet by default (column pruning and predicate pushdown
-reach the scan) and also accepts CSV with the same schema, as landed files
-usually arrive. A missing path raises before any job runs.
+Tables are Parquet, so column pruning and predicate pushdown reach the scan;
+``csv_files`` imports those that arrive as CSV. A missing path raises before any job runs.
 """
 
 from __future__ import annotations
@@ -148,44 +147,8 @@ def _check_exists(path: str) -> None:
         raise FileNotFoundError(path)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table from ``folder`` with its declared schema."""
-    schema = SCHEMAS[name]
-    if fmt == "parquet":
-        path = table_path(folder, name)
-        _check_exists(path)
-        return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
-        path = f"{folder.rstrip('/')}/{name}.csv"
-        _check_exists(path)
-        return spark.read.schema(schema).option("header", True).csv(path)
-    raise ValueError(f"unknown format {fmt!r}")
-
-
-def load_purchases(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Shop purchases with both timestamps typed (a CSV scan parses them)."""
+    path = table_path(folder, name)
     _check_exists(path)
-    reader = spark.read.schema(PURCHASES_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
-    return reader.parquet(path)
-
-
-def load_card_txn(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """All-numeric card transactions."""
-    _check_exists(path)
-    reader = spark.read.schema(CARD_TXN_SCHEMA)
-    return reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
-
-
-class Tables:
-    """Lazy access to the raw tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str):
-        if name in SCHEMAS:
-            return lambda: read_table(self.spark, self.folder, name)
-        raise AttributeError(name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

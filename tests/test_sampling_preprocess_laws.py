@@ -137,3 +137,14 @@ def test_design_matrix_and_display_frame(spark, folder):
     num = disp[disp.feature == "num__purchase_value"].set_index("txn_id")
     assert np.allclose(num.raw_value, feats.loc[num.index, "purchase_value"])
     assert (disp[disp.feature == "num__age"].display_name == "age").all()
+
+
+def test_quotas_are_exact_when_a_prefix_must_be_refined(spark, monkeypatch):
+    monkeypatch.setattr(S, "SORTED_ROWS", 0)
+    monkeypatch.setattr(S, "PREFIX_BITS", 4)
+    rows = spark.range(1000)
+    ranked = [r["id"] for r in rows.orderBy(S.seeded_hash("id"), "id").collect()]
+    for quota in (0, 1, 137, 1000, 2000):
+        got = {r["id"] for r in rows.where(S.first_by_hash(rows, "id", quota)).collect()}
+        assert got == set(ranked[:quota])
+    assert "Exchange" not in rows.where(S.first_by_hash(rows, "id", 137))._jdf.queryExecution().executedPlan().toString()

@@ -105,3 +105,35 @@ def test_saved_trees_reload_with_the_same_scores(spark, data, tmp_path):
     x = np.stack(design["f"].to_numpy())
     want = ML.score(fitted, test, "txn_id", "class").toPandas().sort_values("txn_id")["score"].to_numpy()
     assert np.allclose(1 / (1 + np.exp(-model.margin(x))), want, atol=1e-12)
+
+
+@pytest.mark.parametrize("family,params", [("boosted_trees", {"n_estimators": 4, "max_depth": 2, "learning_rate": 0.3}),
+                                           ("logistic", {"C": 1.0})])
+def test_reloaded_model_scores_raw_rows_as_before(spark, data, family, params):
+    cand = ML.Candidate("r", family, ["num1", "num2"], ["cat"], params=params, min_frequency=0.4)
+    unseen = data.limit(1).withColumns({"txn_id": F.lit(-1).cast("long"), "cat": F.lit("never seen")})
+    got = TR.save_and_score(cand, data.filter("split = 'train'"), data.unionByName(unseen)).toPandas()
+    assert len(got) == 401 and got["threshold"].nunique() == 1
+    assert np.allclose(got["fitted_score"], got["score"], atol=1e-12) and got["score"].between(0, 1).all()
+
+
+def test_finished_candidate_is_not_trained_again(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(TR, "LOGISTIC_GRID", [{"C": 1.0}])
+
+    def make(name):
+        return ML.Candidate(name, "logistic", ["num1", "num2"], [], params={"C": 1.0})
+
+    first = TR.run_candidate(spark, str(tmp_path), "d", "c", data, "txn_id", make).toPandas()
+    monkeypatch.setattr(TR, "grid_scores", None)
+    again = TR.run_candidate(spark, str(tmp_path), "d", "c", data, "txn_id", make).toPandas()
+    assert len(first) == 2 and first.sort_values("cut").values.tolist() == again.sort_values("cut").values.tolist()
+
+
+def test_crowded_scores_spread_over_blocks(spark):
+    from riskloom.operators.metrics import _score_block
+
+    scores = spark.range(10_000).select((F.pow(F.lit(10.0), -3 - F.col("id") / 2000)).alias("s"))
+    scores = scores.unionByName(scores.select((1 - F.col("s")).alias("s"))).withColumn("b", _score_block(F.col("s")))
+    assert scores.groupBy("b").count().agg(F.max("count")).first()[0] < 200
+    rows = scores.orderBy(F.desc("s")).toPandas()["b"]
+    assert rows.is_monotonic_increasing
