@@ -6,9 +6,7 @@ import math
 import os
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.operators import sampling as S
 from riskloom.plans import modeling as MD
