@@ -57,7 +57,8 @@ def randomness(tokens: DataFrame, token_col: str = "match") -> DataFrame:
 
     Tests: chi-squared on the counts of each letter, the number of runs above
     and below the middle of the alphabet, and the correlation of neighbouring
-    letters. ``chance`` falls with length, so short tokens are never reported.
+    letters. ``chance`` falls with length, so short tokens are never reported. Tokens with fewer than
+    two letters before their padding of ``=``, such as separator lines, fail the tests and have chance 1.
     """
     rest = [F.col(f"`{c}`") for c in tokens.columns]
     body = F.regexp_replace(F.col(token_col), "=+$", "")
@@ -83,7 +84,8 @@ def randomness(tokens: DataFrame, token_col: str = "match") -> DataFrame:
         F.expr("aggregate(_v, 0D, (a, x) -> a + (x - _mean) * (x - _mean))").alias("_spread"),
         F.expr(f"aggregate({pairs.format('if((x < _k / 2) = (y < _k / 2), 0D, 1D)')}, 1D, (a, x) -> a + x)").alias("_runs"),
         F.expr("cast(size(filter(_v, x -> x < _k / 2)) as double)").alias("_low"))
-    n, k, low = F.col("_n"), F.col("_k"), F.col("_low")
+    testable, k, low = F.col("_n") >= 2, F.col("_k"), F.col("_low")
+    n = F.greatest("_n", F.lit(2.0))  # the tests divide by n - 1
     free = k - 1
     # Chi-squared, brought to a standard normal value by its cube root.
     chi = (F.cbrt((F.col("_squares") * k / n - n) / free) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
@@ -94,8 +96,9 @@ def randomness(tokens: DataFrame, token_col: str = "match") -> DataFrame:
     equal = (F.col("_squares") - n) / (n * (n - 1))
     plain = F.col("_plain")
     evenness = (plain - equal) / F.sqrt(2 * plain * (1 - plain) / (n * (n - 1)))
-    passes = (chi < REJECT) & (F.abs(runs) < REJECT) & (F.abs(serial) < REJECT)
-    return step.select(*rest, "encoding", passes.alias("passes"), _upper_tail(evenness).alias("chance"))
+    passes = testable & (chi < REJECT) & (F.abs(runs) < REJECT) & (F.abs(serial) < REJECT)
+    chance = F.when(testable, _upper_tail(evenness)).otherwise(1.0)
+    return step.select(*rest, "encoding", passes.alias("passes"), chance.alias("chance"))
 
 
 def false_discovery_cutoff(chances: DataFrame, share: float) -> float:
