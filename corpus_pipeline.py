@@ -31,10 +31,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words=4, max_distance=4)
-    first = groups.where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest id, where null comes last.
+
+    Rows are told apart by a number of their own, as ids may be null or shared.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered_documents")
+    groups = near_duplicates(rows.select("row", "doc.text"), "row", shingle_words=4, max_distance=4)
+    ids = rows.select(F.col("row").alias("id"), F.col("doc.doc_id").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")
+    first = groups.join(ids, "id").groupBy("component").agg(F.min(order)["id"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
