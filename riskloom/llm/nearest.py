@@ -38,8 +38,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _decoded(codes: pa.Array) -> np.ndarray:
-    """Vectors from their half-precision codes, with which the graph is built."""
-    return np.frombuffer(b"".join(codes.to_pylist()), np.float16).reshape(len(codes), -1).astype(np.float32)
+    """Vectors from their codes, with which the graph is built: a factor, and half-precision components to multiply by it."""
+    joined = b"".join(codes.to_pylist())
+    width = (len(joined) // len(codes) - 8) // 2
+    table = np.frombuffer(joined, [("factor", np.float64), ("parts", np.float16, (width,))])
+    return table["factor"][:, None] * table["parts"]
 
 
 def _squared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -48,7 +51,7 @@ def _squared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _links(a: np.ndarray, b: np.ndarray, gap: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(gap, pa.float32())], ["a", "b", "gap"])
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(gap, pa.float64())], ["a", "b", "gap"])
 
 
 def _cell_neighbours(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
@@ -102,11 +105,14 @@ def _nearest_links(links: DataFrame) -> DataFrame:
     return once.withColumn("rank", rank).where(F.col("rank") <= DEGREE)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], largest: float) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = _matrix(batch.column(1)) / largest
+        vectors = _matrix(batch.column(1))
+        # Each vector has its own factor, so that a very long one takes no precision from the others.
+        factors = np.abs(vectors).max(axis=1)
+        parts = (vectors / factors[:, None]).astype(np.float16)
         direction = np.random.default_rng(0).normal(size=(vectors.shape[1], CUTS))
-        codes = pa.array([v.tobytes() for v in vectors.astype(np.float16)], pa.binary())
+        codes = pa.array([f.tobytes() + p.tobytes() for f, p in zip(factors, parts, strict=True)], pa.binary())
         along = pa.FixedSizeListArray.from_arrays(pa.array((vectors @ direction).ravel()), CUTS).cast(pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([batch.column(0), codes, along], ["node", "code", "along"])
 
@@ -117,19 +123,18 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     A round looks at ``REVERSE`` of the links to a node; the others are seen from their other end.
     """
     spark = nodes.sparkSession
-    largest = nodes.agg(F.max(F.greatest(F.array_max("vector"), -F.array_min("vector"))), F.count("*")).first()
-    largest, count = largest[0] or 1.0, largest[1]
+    count = nodes.count()
     coded = saved(nodes.select("node", "vector").mapInArrow(
-        lambda it: _encode(it, largest), "node bigint, code binary, along array<double>"), "vector_codes")
+        _encode, "node bigint, code binary, along array<double>"), "vector_codes")
     parts, links = partitions_for(spark, count, VECTORS_PER_TASK), None
     for k in range(CUTS):
         some = coded.select("node", "code", F.col("along")[k].alias("along")).repartitionByRange(parts, "along").select(
-            "node", "code").mapInArrow(lambda it, k=k: _cell_neighbours(it, k), "a bigint, b bigint, gap float")
+            "node", "code").mapInArrow(lambda it, k=k: _cell_neighbours(it, k), "a bigint, b bigint, gap double")
         links = some if links is None else links.unionByName(some)
     graph = saved(_nearest_links(links.withColumn("fresh", F.lit(True))), "neighbours")
     for turn in range(ROUNDS):
         # A node's farthest link bounds what may still join its neighbourhood.
-        farthest = F.when(F.count("*") == DEGREE, F.max("gap")).otherwise(F.lit(float("inf"))).cast("float")
+        farthest = F.when(F.count("*") == DEGREE, F.max("gap")).otherwise(F.lit(float("inf")))
         limits = graph.groupBy("a").agg(farthest.alias("limit"))
         known = coded.join(limits, coded["node"] == limits["a"]).select("node", "code", "limit")
         draw = F.row_number().over(Window.partitionBy("b").orderBy(F.xxhash64("a", "b", F.lit(turn)), "a"))
@@ -138,7 +143,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
             back.select(F.col("b").alias("a"), F.col("a").alias("b"), "fresh"))
         groups = around.join(known, around["b"] == known["node"]).groupBy("a").agg(
             F.collect_list(F.struct("node", "limit", "fresh", "code")).alias("members"))
-        found = groups.select("members").mapInArrow(_compare, "a bigint, b bigint, gap float")
+        found = groups.select("members").mapInArrow(_compare, "a bigint, b bigint, gap double")
         graph = saved(_nearest_links(found.withColumn("fresh", F.lit(True)).unionByName(
             graph.select("a", "b", "gap", F.lit(False).alias("fresh")))), "neighbours")
         if graph.where("fresh").count() <= STILL * DEGREE * count:

@@ -78,6 +78,20 @@ def test_few_vectors_are_searched_whole(spark):
         assert [s for _, s in got] == pytest.approx([s for _, s in want])
 
 
+def test_one_huge_vector_leaves_the_others_found(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(3000, 16))
+    vectors /= np.sqrt((vectors**2).sum(axis=1))[:, None]
+    vectors[7] *= 1e9
+    table = {k: v.tolist() for k, v in enumerate(vectors)}
+    df = spark.createDataFrame(list(table.items()), "vec_id long, embedding array<double>")
+    found: dict[int, set] = {}
+    for r in nearest.nearest_neighbours(df, F.col("vec_id") % 100 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = [len(found[q] & {i for i, _ in nearest_by_hand(table, q, 10)}) for q in range(0, 3000, 100)]
+    assert sum(hits) >= 0.95 * 10 * len(hits)
+
+
 def test_recall_of_search(spark, root):
     folder = f"{root}/sf0.1"
     vectors = {r.vec_id: r.embedding for r in corpus_table(spark, folder, "embeddings").collect()}
