@@ -9,7 +9,7 @@ passage, so a single insult counts in a text of any length.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.tables import corpus_table
+from riskloom.llm.tables import corpus_table, saved
 
 BUCKETS, DIMENSIONS, NGRAMS = 1 << 16, 12, (3, 4, 5)
 MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 #: Words of a passage.
 PASSAGE = 8
-#: Bounds of the training sample: texts of each label, and characters of a text. Longer texts are scored like
-#: all others but not learned from.
+#: Bounds of the training sample: texts of each label, and characters of a text. Of longer texts, passages from
+#: all over the text are learned from.
 SAMPLE, SAMPLE_CHARS = 2500, 12_000
 #: Random passages of each label in a round of training.
 PASSAGES = 6000
@@ -156,25 +156,52 @@ def _calibrate(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(8 / max(spread, 1e-6)), float(offset)
 
 
+def _draw_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each long text by random passages from all over it, in their order, of ``SAMPLE_CHARS`` characters at most."""
+    for batch in batches:
+        texts = batch.column(2).to_pylist()
+        for k, text in enumerate(texts):
+            if len(text) > SAMPLE_CHARS:
+                # Very long words are parted as for their subwords, so every passage is short.
+                words = [w[i : i + 64] for w in text.lower().split() for i in range(0, len(w), 64)]
+                passages = [" ".join(words[i : i + PASSAGE]) for i in range(0, len(words), PASSAGE)]
+                order = np.random.default_rng(len(text)).permutation(len(passages))
+                sizes = np.cumsum([len(passages[i]) + 1 for i in order])
+                texts[k] = " ".join(passages[i] for i in np.sort(order[sizes <= SAMPLE_CHARS]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], batch.schema.names)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
     """Train on up to ``sample`` texts of each label, the same ones on every run.
 
     Rows with a null id or label are not learned from. Without labelled texts every text scores under 0.5.
+    Long texts are learned from by passages drawn from them; the line between clean and toxic is set
+    by the scores of whole texts.
     """
     spark = docs.sparkSession
     known = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
     drawn = [known.where(F.col("_label") == k).orderBy(F.xxhash64("_id"), "_id").limit(sample).collect() for k in (0, 1)]
     ids = spark.createDataFrame([tuple(r) for part in drawn for r in part], known.schema)
-    short = docs.where(F.length(text_col) <= SAMPLE_CHARS).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    rows = sorted((r["_id"], r["_label"], r["_text"]) for r in short.join(F.broadcast(ids), "_id").collect())
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    texts = saved(texts.join(F.broadcast(ids), "_id").select("_id", "_label", "_text"), "labelled_texts")
+    drawn = texts.mapInArrow(_draw_passages, texts.schema)
+    rows = sorted((r["_id"], r["_label"], r["_text"]) for r in drawn.collect())
     if not rows:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 1.0, 1.0)
-    return train([r[2] for r in rows], np.array([r[1] for r in rows], np.int64))
-
-
-def _score_texts(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    gain, known = model.gain, {}
+    model = train([r[2] for r in rows], np.array([r[1] for r in rows], np.int64))
+    if not texts.where(F.length("_text") > SAMPLE_CHARS).isEmpty():
+        gain = spark.sparkContext.broadcast(model.gain)
+        kind = texts.schema["_label"].dataType.simpleString()
+        odds = sorted(tuple(r) for r in texts.select("_label", "_text").mapInArrow(
+            lambda it: _score_texts(it, gain.value, lambda x: x), f"_row {kind}, _score double").collect())
+        model.slope, model.offset = _calibrate(np.array([x for _, x in odds]), np.array([k for k, _ in odds], np.int64))
+    return model
+
+
+def _score_texts(batches: Iterator[pa.RecordBatch], gain: np.ndarray,
+                 score: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    known: dict[str, complex] = {}
     for batch in batches:
         odds = np.zeros(batch.num_rows)
         for k, text in enumerate(batch.column(1).to_pylist()):
@@ -187,7 +214,7 @@ def _score_texts(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Ite
             sums = np.fromiter(map(known.__getitem__, words), np.complex128, len(words))
             sums = np.add.reduceat(sums, np.arange(0, len(words), PASSAGE))
             odds[k] = (sums.real / sums.imag).max()
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(odds))], ["_row", "_score"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score(odds))], ["_row", "_score"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -203,7 +230,7 @@ def _scored(docs: DataFrame, model: ToxicityModel, carried: Column, text_col: st
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(carried.alias("_row"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     kind = rows.schema["_row"].dataType.simpleString()
-    return rows.mapInArrow(lambda it: _score_texts(it, shared.value), f"_row {kind}, _score double").select(
+    return rows.mapInArrow(lambda it: _score_texts(it, shared.value.gain, shared.value.score), f"_row {kind}, _score double").select(
         "_row.*", F.col("_score").alias(score_col))
 
 
