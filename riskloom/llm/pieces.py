@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from riskloom.llm.tables import corpus_table
 
 SPACE, MARK = " ", "▁"
 #: Characters of the distinct words whose pieces a task keeps at a time.
-CACHE_CHARS = 20_000_000
+CACHE_CHARS = 8_000_000
 
 
 def character_map(compiled: bytes) -> dict[str, str]:
@@ -76,13 +76,11 @@ class PieceEncoder:
             name="identity", precompiled_charsmap=b"", add_dummy_prefix=False, remove_extra_whitespaces=False,
             escape_whitespaces=False))
         self.splitter = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.numbers = {p.piece: k for k, p in enumerate(proto.pieces)}
-        self.unknown = self.decoder.unk_id()
-        self.single = {p.piece for p in proto.pieces if p.type == p.BYTE}
+        self.sizes = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in proto.pieces])
         # No piece goes on from a word to the next, unless the model has some that do.
         across = any(re.search(f"[^{MARK}]{MARK}", p.piece) for p in proto.pieces)
         self.words = re.compile(".+" if across else f"{MARK}+[^{MARK}]*|[^{MARK}]+", re.DOTALL)
-        self.known: dict[str, tuple[tuple[int, ...], tuple[int, ...]]] = {}
+        self.known: dict[str, bytes] = {}
         self.kept = 0
 
     def _replaced(self, text: str) -> tuple[bytes, np.ndarray]:
@@ -134,15 +132,15 @@ class PieceEncoder:
             out, origin = out.replace(SPACE, MARK), np.repeat(origin, np.where(body == 32, len(MARK.encode()), 1))
         return out, np.append(origin, end)
 
-    def _learn(self, words: set[str]) -> None:
-        new = list(words.difference(self.known))
+    def _ids(self, words: list[str]) -> np.ndarray:
+        """Ids of the words' pieces in a row; words met before are looked up."""
+        new = list(set(words).difference(self.known))
         if self.kept > CACHE_CHARS:
             self.known.clear()
-            self.kept, new = 0, list(words)
-        for word, pieces in zip(new, self.splitter.encode(new, out_type=str, num_threads=1)):
-            self.known[word] = (tuple(self.numbers.get(p, self.unknown) for p in pieces),
-                                tuple(1 if p in self.single else len(p.encode()) for p in pieces))
+            self.kept, new = 0, list(set(words))
+        self.known.update((word, array("i", ids).tobytes()) for word, ids in zip(new, self.splitter.encode(new, num_threads=1)))
         self.kept += sum(map(len, new))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the text's pieces, and where each starts and ends in its UTF-8 bytes.
@@ -150,13 +148,12 @@ class PieceEncoder:
         A character that only byte pieces can write is the span of each of its bytes.
         """
         normal, origin = self.normalise(text)
-        words = self.words.findall(normal)
-        self._learn(set(words))
-        found = [self.known[w] for w in words]
-        ids = np.fromiter(chain.from_iterable(f[0] for f in found), np.int32)
-        ends = np.cumsum(np.fromiter(chain.from_iterable(f[1] for f in found), np.int64))
-        starts = np.append(0, ends[:-1]) if len(ends) else ends
-        return ids, origin[starts].astype(np.int32), origin[ends].astype(np.int32)
+        ids = self._ids(self.words.findall(normal))
+        sizes = self.sizes[ids]
+        if (ids == self.splitter.unk_id()).any():  # an unknown piece is as long as what it stands for
+            sizes = np.array([len(p.encode()) for p in self.splitter.encode(normal, out_type=str)])
+        ends = np.cumsum(sizes)
+        return ids, origin[ends - sizes].astype(np.int32), origin[ends].astype(np.int32)
 
 
 @lru_cache(maxsize=2)
