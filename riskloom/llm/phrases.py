@@ -16,6 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,14 +27,21 @@ from riskloom.llm.tables import corpus_table, saved
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(10 if c in PIECE_ENDS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Words of a block; one text is never parted.
-BLOCK_WORDS = 1_000_000
-#: A place is a block and a number in it. Bits of that number, and of the blocks of one task.
-PLACE_BITS, BLOCK_BITS = 26, 17
+BLOCK_WORDS = 2_000_000
+
+
+def _packed(codes: np.ndarray) -> bytes:
+    """Numbers compressed with their first bytes first, then their second, and so on."""
+    return zstandard.compress(codes.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
     """The words of each language in order, as numbers into the block's list of words; 0 stands between pieces."""
-    first, number = TaskContext.get().partitionId() << BLOCK_BITS, count()
+    first, number = TaskContext.get().partitionId() << 32, count()
 
     def block(lang: str, known: dict[bytes, int], parts: list[np.ndarray]) -> pa.RecordBatch:
         codes = np.concatenate(parts)
@@ -43,7 +51,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
         counts = np.bincount(codes, minlength=len(words) + 1)[1:]
         columns = [pa.array([first + next(number)]), pa.array([lang], pa.string())]
         columns += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-                    for x in (words, pa.array(counts, pa.int64()), pa.array(codes, pa.int32()))]
+                    for x in (words, pa.array(counts, pa.int64()))]
+        columns.append(pa.array([_packed(codes)]))
         return pa.RecordBatch.from_arrays(columns, ["block", "lang", "words", "counts", "codes"])
 
     def opened() -> tuple[dict[bytes, int], list[np.ndarray]]:
@@ -77,13 +86,13 @@ def _fields(column: pa.Array, row: int) -> list[np.ndarray]:
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a frequent phrase and the frequent word after it: their ids, a place of their own, and how often they occur.
+    """Pairs of a frequent phrase and the frequent word after it: their ids, the block, and how often they occur there.
 
     The columns are a block, its words in order, its frequent words, and its frequent phrases of two words, of three, and so on.
     """
     for batch in batches:
         for row in range(batch.num_rows):
-            codes = batch.column(1)[row].values.to_numpy(zero_copy_only=False)
+            codes = _unpacked(batch.column(1)[row].as_py())
             numbers, ids = _fields(batch.column(2), row)
             word_ids = np.append(0, ids)
             renumbered = np.zeros(max(codes.max(), numbers.max()) + 1, np.int64)
@@ -100,29 +109,36 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 phrase_ids = np.append(0, ids[order])
             pairs = _joined(phrases, words, batch.num_columns - 2, width)
             pairs, counts = np.unique(pairs[pairs > 0], return_counts=True)
-            places = (batch.column(0)[row].as_py() << PLACE_BITS) + np.arange(1, len(pairs) + 1)
+            block = np.full(len(pairs), batch.column(0)[row].as_py())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x.astype(np.int64)) for x in (phrase_ids[pairs // width], word_ids[pairs % width], places, counts)],
-                ["before", "after", "place", "n"])
+                [pa.array(x.astype(np.int64)) for x in (phrase_ids[pairs // width], word_ids[pairs % width], block, counts)],
+                ["before", "after", "block", "n"])
 
 
 def _joined(phrases: np.ndarray, words: np.ndarray, length: int, width: int) -> np.ndarray:
-    """One number for the phrase that starts at each position and the word after it, or 0 if either is missing."""
+    """One number for the phrase that starts at each position and the word after it.
+
+    It is 0 where the phrase isn't frequent or the one that starts a word later and ends with that word isn't.
+    """
     left, right = phrases[: max(0, len(words) - length)], words[length:]
-    return np.where((left > 0) & (right > 0), left * width + right, 0)
+    return np.where((left > 0) & (phrases[1:] > 0), left * width + right, 0)
 
 
-def _frequent(pairs: DataFrame, by: list[str], least: int) -> DataFrame:
-    """The rows of groups that occur ``least`` times or more, with that count and an id of the group.
+def _frequent(groups: DataFrame, by: list[str], least: int, *marks: str) -> DataFrame:
+    """The rows of groups that occur ``least`` times or more: ``block``, ``marks`` and the ``id`` of the group.
 
-    A group has at most one row for each block, however often it occurs.
+    One row of each has ``a``, how often it occurs, and the columns of ``by`` as ``name``. A group has at
+    most one row for each block, however often it occurs.
     """
+    dealt = groups.repartition(*by).withColumn("own", F.monotonically_increasing_id() + 1)
     group = Window.partitionBy(*by)
-    return pairs.select("*", F.sum("n").over(group).alias("a"), F.min("place").over(group).alias("id")).where(F.col("a") >= least)
+    counted = dealt.select("*", F.sum("n").over(group).alias("a"), F.min("own").over(group).alias("id")).where(F.col("a") >= least)
+    first = F.col("own") == F.col("id")
+    return saved(counted.select("block", *marks, "id", F.when(first, F.col("a")).alias("a"), F.when(first, F.struct(*by)).alias("name")), "frequent_groups")
 
 
-def _by_block(rows: DataFrame, *columns: str | Column) -> DataFrame:
-    return rows.groupBy(F.shiftright("place", PLACE_BITS).alias("block")).agg(F.collect_list(F.struct(*columns)))
+def _by_block(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    return rows.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias(name))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, lang_col: str = "lang", text_col: str = "text",
@@ -132,24 +148,22 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, lang_co
     The first table has ``lang``, ``size``, ``phrase`` and ``a``, the second ``lang`` and ``n``.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    blocks = saved(texts.mapInArrow(lambda it: _occurrences(it, block_words), "block bigint, lang string, words array<string>, counts array<bigint>, codes array<int>"),
+    blocks = saved(texts.mapInArrow(lambda it: _occurrences(it, block_words), "block bigint, lang string, words array<string>, counts array<bigint>, codes binary"),
                    "word_occurrences")
     words = blocks.select("lang", "block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "word")).select(
-        "lang", "word.words", F.col("word.counts").alias("n"), (F.shiftleft("block", PLACE_BITS) + F.col("at") + 1).alias("place"))
+        "lang", F.col("word.words").alias("word"), F.col("word.counts").alias("n"), "block", (F.col("at") + 1).cast("long").alias("number"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = saved(_frequent(words, ["lang", "words"], least), "frequent_words")
-    # A group is named by the row that its id comes from.
-    names = [frequent.where("id = place").select("id", "lang", F.col("words").alias("phrase"), "a")]
-    number = F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)
-    state = blocks.select("block", "codes").join(_by_block(frequent, number, "id").toDF("block", "words"), "block")
+    frequent = _frequent(words, ["lang", "word"], least, "number")
+    names = [frequent.where("a is not null").select("id", "name.lang", F.col("name.word").alias("phrase"), "a")]
+    state = blocks.select("block", "codes").join(_by_block(frequent, "words", "number", "id"), "block")
     for size in range(2, longest + 1):
-        pairs = state.mapInArrow(_extend, "before bigint, after bigint, place bigint, n bigint")
-        frequent = saved(_frequent(pairs, ["before", "after"], least), "frequent_pairs")
+        pairs = state.mapInArrow(_extend, "before bigint, after bigint, block bigint, n bigint")
+        frequent = _frequent(pairs, ["before", "after"], least, "before", "after")
         head = names[-1].select(F.col("id").alias("before"), "lang", F.col("phrase").alias("head"))
         tail = names[0].select(F.col("id").alias("after"), F.col("phrase").alias("tail"))
-        named = frequent.where("id = place").join(head, "before").join(tail, "after")
+        named = frequent.where("a is not null").join(head, "before").join(tail, "after")
         names.append(saved(named.select("id", "lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "a"), "phrase_names"))
-        state = state.join(_by_block(frequent, "before", "after", "id").toDF("block", f"phrases{size}"), "block")
+        state = state.join(_by_block(frequent, f"phrases{size}", "before", "after", "id"), "block")
     every = [x.select("lang", F.lit(size).alias("size"), "phrase", "a") for size, x in enumerate(names, 1)]
     return reduce(DataFrame.unionByName, every), totals
 
