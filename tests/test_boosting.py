@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from riskloom.operators.boosting import Growth, grow
 from riskloom.operators.trees import TreeEnsemble
@@ -53,15 +54,29 @@ def frame(spark, x, y, weight, partitions=3):
     return spark.createDataFrame(rows, "key long, label int, weight double, f array<double>").repartition(partitions)
 
 
-def test_models_grown_together_equal_exhaustive_search(spark):
+@pytest.mark.parametrize("values_in_task", [0, 10**6])
+def test_models_grown_together_equal_exhaustive_search(spark, values_in_task):
     first, second = sample(), sample(4, 200)
     growths = [Growth(0, 4, 3, 0.3, 1.0, 1.0), Growth(1, 2, 2, 0.1, 1.0, 1.0)]
-    models = grow([(frame(spark, *first), NAMES), (frame(spark, *second), NAMES)], growths)
+    models = grow([(frame(spark, *first), NAMES), (frame(spark, *second), NAMES)], growths, values_in_task=values_in_task)
     for nodes, (x, y, w), g in zip(models, (first, second), growths):
         got = TreeEnsemble(nodes, NAMES).margin(x)
         assert np.allclose(got, plain_margins(x, y, w, g.trees, g.depth, g.rate), atol=1e-9)
 
 
+def test_same_splits_in_one_task_and_level_by_level(spark):
+    first, second = sample(5, 900), sample(6, 400)
+    first[0][::9, 2] = np.nan
+    sets = [(frame(spark, *first), NAMES), (frame(spark, *second), NAMES)]
+    growths = [Growth(0, 6, 4, 0.3), Growth(1, 3, 2, 0.1), Growth(0, 4, 3, 0.05, 0.7, 0.7, 9)]
+    # The last bound hands over the smaller set only.
+    runs = [grow(sets, growths, values_in_task=most) for most in (0, 10**6, 3 * 400)]
+    for models in zip(*runs):
+        splits = [[(r["tree_id"], r["node_id"], r["feature"], r["threshold"]) for r in nodes] for nodes in models]
+        assert splits[0] == splits[1] == splits[2] and any(f for *_, f, _ in splits[0])
+        assert np.allclose([r["leaf_value"] or 0 for r in models[0]], [r["leaf_value"] or 0 for r in models[1]], atol=1e-12)
+
+
 def test_sampled_trees_ignore_partitioning_and_extend_shorter_runs(spark):
     x, y, w = sample()
     x[::7, 0] = np.nan
