@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.quantiles import quantile_columns
 from riskloom.operators import attribution, cleaning, profiling, scoring
-from riskloom.plans.purchases import CLEAN_PURCHASES_SQL, _reuse, cleaned_purchases
+from riskloom.plans.purchases import CLEAN_PURCHASES_SQL, reuse, cleaned_purchases
 from riskloom.session import work_path
 from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import CARD_FEATURES, read_table
@@ -28,7 +28,7 @@ def distinct_card(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_card(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned card table (written once per application, then reused)."""
-    return _reuse(spark, folder, "clean_card_txn", lambda: cleaning.clean_creditcard(card_txn(spark, folder)))
+    return reuse(spark, folder, "clean_card_txn", lambda: cleaning.clean_creditcard(card_txn(spark, folder)))
 
 
 def clean_card_txn(spark: SparkSession, folder: str) -> DataFrame:

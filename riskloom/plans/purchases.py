@@ -37,7 +37,7 @@ def _input_files(spark: SparkSession, folder: str) -> int:
     return hash(tuple(sorted(map(tuple, files.select("path", "length", "modificationTime").collect()))))
 
 
-def _reuse(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+def reuse(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
     """Write the table built by ``build`` once per application and state of the folder, then reuse it."""
     key = (spark.sparkContext.applicationId, folder, _input_files(spark, folder), name)
     known = written_table(spark, _written[key]) if key in _written else None
@@ -57,7 +57,7 @@ def ip_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned purchase table (written once, then reused)."""
-    return _reuse(spark, folder, "clean_purchases", lambda: cleaning.clean_fraud_data(purchases(spark, folder)))
+    return reuse(spark, folder, "clean_purchases", lambda: cleaning.clean_fraud_data(purchases(spark, folder)))
 
 
 def build_features(clean: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def build_features(clean: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The engineered feature table keyed by txn_id (written once, then reused)."""
-    return _reuse(
+    return reuse(
         spark, folder, "purchase_features",
         lambda: build_features(cleaned_purchases(spark, folder), ip_ranges(spark, folder)),
     )
