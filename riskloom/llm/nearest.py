@@ -38,10 +38,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _decoded(codes: pa.Array) -> np.ndarray:
-    """Vectors from their codes, with which the graph is built: a factor, and half-precision components to multiply by it."""
+    """Vectors from their codes, with which the graph is built: a factor, and single-precision components to multiply by it."""
     joined = b"".join(codes.to_pylist())
-    width = (len(joined) // len(codes) - 8) // 2
-    table = np.frombuffer(joined, [("factor", np.float64), ("parts", np.float16, (width,))])
+    width = (len(joined) // len(codes) - 8) // 4
+    table = np.frombuffer(joined, [("factor", np.float64), ("parts", np.float32, (width,))])
     return table["factor"][:, None] * table["parts"]
 
 
@@ -105,12 +105,13 @@ def _nearest_links(links: DataFrame) -> DataFrame:
     return once.withColumn("rank", rank).where(F.col("rank") <= DEGREE)
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], centre: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = _matrix(batch.column(1))
+        # Seen from their centre, vectors that lie close together keep their differences.
+        vectors = _matrix(batch.column(1)) - centre
         # Each vector has its own factor, so that a very long one takes no precision from the others.
-        factors = np.abs(vectors).max(axis=1)
-        parts = (vectors / factors[:, None]).astype(np.float16)
+        factors = np.maximum(np.abs(vectors).max(axis=1), np.finfo(float).tiny)
+        parts = (vectors / factors[:, None]).astype(np.float32)
         direction = np.random.default_rng(0).normal(size=(vectors.shape[1], CUTS))
         codes = pa.array([f.tobytes() + p.tobytes() for f, p in zip(factors, parts, strict=True)], pa.binary())
         along = pa.FixedSizeListArray.from_arrays(pa.array((vectors @ direction).ravel()), CUTS).cast(pa.list_(pa.float64()))
@@ -124,8 +125,11 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """
     spark = nodes.sparkSession
     count = nodes.count()
+    # The median of each component, which a few very long vectors don't move.
+    middle = nodes.select(F.posexplode("vector")).groupBy("pos").agg(F.percentile_approx("col", 0.5, 1000).alias("middle"))
+    centre = np.array([r["middle"] for r in sorted(middle.collect())])
     coded = saved(nodes.select("node", "vector").mapInArrow(
-        _encode, "node bigint, code binary, along array<double>"), "vector_codes")
+        lambda it: _encode(it, centre), "node bigint, code binary, along array<double>"), "vector_codes")
     parts, links = partitions_for(spark, count, VECTORS_PER_TASK), None
     for k in range(CUTS):
         some = coded.select("node", "code", F.col("along")[k].alias("along")).repartitionByRange(parts, "along").select(

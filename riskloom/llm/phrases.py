@@ -27,7 +27,7 @@ from riskloom.llm.tables import corpus_table, saved
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(10 if c in PIECE_ENDS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Words of a block; one text is never parted.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 4_000_000
 
 
 def _packed(codes: np.ndarray) -> bytes:

@@ -20,12 +20,16 @@ HEX = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = (("assign", ASSIGN), ("access", ACCESS), ("hex", HEX), ("random", TOKEN))
 
-#: Encodings in the order they are tried: letters, and how often two letters of a plain text or
-#: number written in them are equal.
+ALPHANUMERIC = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+#: Encodings by name: letters, and how often two letters of a plain text or number written in them are equal.
+#: Long random strings use every letter of their encoding, so each has exactly its own.
 ENCODINGS = {
     "hex": ("0123456789abcdef", 0.100),
     "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
-    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 0.060),
+    "base62": (ALPHANUMERIC, 0.060),
+    "base64": (ALPHANUMERIC + "+/", 0.060),
+    "base64url": (ALPHANUMERIC + "-_", 0.060),
+    "mixed": (ALPHANUMERIC + "+/-_", 0.060),
 }
 #: A test rejects randomness beyond this many standard deviations.
 REJECT = 3.3
@@ -63,7 +67,8 @@ def randomness(tokens: DataFrame, token_col: str = "match") -> DataFrame:
     rest = [F.col(f"`{c}`") for c in tokens.columns]
     body = F.regexp_replace(F.col(token_col), "=+$", "")
     name = (F.when(body.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex").when(body.rlike("^[A-Z2-7]+$"), "base32")
-            .otherwise("base64"))
+            .when(body.rlike("^[A-Za-z0-9]*$"), "base62").when(~body.rlike("[-_]"), "base64")
+            .when(~body.rlike("[+/]"), "base64url").otherwise("mixed"))
     step = tokens.select(*rest, name.alias("encoding"), body.alias("_body"))
     letters = F.create_map(*[F.lit(x) for k, v in ENCODINGS.items() for x in (k, v[0])])
     plain = F.create_map(*[F.lit(x) for k, v in ENCODINGS.items() for x in (k, v[1])])

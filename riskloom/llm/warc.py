@@ -174,6 +174,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to archives, read them back, and report each record's payload and kind."""
     path = work_path(spark, "llm", "archives")
     write_archives(corpus_table(spark, folder, "pages"), path)
-    records = read_archives(spark, path, keep_data=False)
+    # Every chunk comes as a row; the last row of a record speaks for the whole.
+    records = read_archives(spark, path).where("last")
     return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", F.col("refers_to").cast("long").alias("refers_to"))

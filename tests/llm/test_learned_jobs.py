@@ -110,6 +110,20 @@ def test_one_huge_vector_leaves_the_others_found(spark):
     assert sum(hits) >= 0.95 * 10 * len(hits)
 
 
+@pytest.mark.parametrize("spread", [3e-5, 1e-9])
+def test_close_vectors_are_told_apart(spark, spread):
+    vectors = 1 + spread * np.random.default_rng(6).normal(size=(20_000, 12))
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found: dict[int, set] = {}
+    for r in nearest.nearest_neighbours(df, F.col("vec_id") % 400 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(0, len(vectors), 400):
+        order = np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1), kind="stable")
+        hits += len(found[q] & set(order[order != q][:10].tolist()))
+    assert hits >= 0.95 * 10 * len(found)
+
+
 def test_recall_of_search(spark, root):
     folder = f"{root}/sf0.1"
     vectors = {r.vec_id: r.embedding for r in corpus_table(spark, folder, "embeddings").collect()}
