@@ -49,8 +49,11 @@ def tree_parts(df: DataFrame, keep: list[Column], model: TreeEnsemble) -> DataFr
 
 
 def by_feature(rows: DataFrame) -> DataFrame:
-    """One row per feature of each attributed row."""
-    return rows.select(*[c for c in rows.columns if c != "parts"], F.inline("parts"))
+    """One row per feature of each attributed row.
+
+    Every row has features. An inner expansion would first look for rows without any, and so compute all attributions twice.
+    """
+    return rows.select(*[c for c in rows.columns if c != "parts"], F.inline_outer("parts"))
 
 
 def linear_attributions(

@@ -160,29 +160,22 @@ def duplicate_audit(df: DataFrame, device_col: str = "device_id") -> DataFrame:
 
 
 def redundant_features(df: DataFrame, features: list[str]) -> DataFrame:
-    """Pairs equal on every row (nulls equal) with their Pearson r, and constant features."""
-    aggs = []
-    pairs = list(itertools.combinations(sorted(features), 2))
-    for i, (a, b) in enumerate(pairs):
-        xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        r = F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb))
-        aggs.append(F.struct(F.bool_and(xa.eqNullSafe(xb)).alias("same"), r.alias("r")).alias(f"p{i}"))
-    for i, c in enumerate(features):
-        distinct = F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
-        aggs.append((distinct == 1).alias(f"k{i}"))
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.when(F.col(f"p{i}.same"), F.lit("identical")).alias("kind"),
-            F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(f"p{i}.r").alias("r"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    structs += [
-        F.struct(
-            F.when(F.col(f"k{i}"), F.lit("constant")).alias("kind"),
-            F.lit(c).alias("feature_a"), F.lit(None).cast("string").alias("feature_b"), F.lit(None).cast("double").alias("r"),
-        )
-        for i, c in enumerate(features)
-    ]
-    return row.select(F.inline(F.array(*structs))).filter(F.col("kind").isNotNull())
+    """Pairs equal on every row (nulls equal) with their Pearson r, and constant features.
+
+    Equal features have equal sums of hashed values, whatever the order of rows. Only pairs
+    with equal sums are compared row by row. A feature that is null throughout is constant.
+    """
+    value = {c: F.col(c).cast("double") + F.lit(0.0) for c in features}  # one zero, not two
+    every = F.count(F.lit(1))
+    sums = df.agg(*[F.struct(
+        F.sum(F.xxhash64(x).cast("decimal(20,0)")).alias("hashed"),
+        ((every > 0) & ((F.count(x) == 0) | ((F.count(x) == every) & (F.min(x) == F.max(x))))).alias("constant")).alias(f"f{i}")
+        for i, x in enumerate(value.values())]).first()
+    found = dict(zip(features, sums))
+    pairs = [(a, b) for a, b in itertools.combinations(sorted(features), 2) if found[a]["hashed"] == found[b]["hashed"]]
+    same = df.agg(F.lit(0), *[F.struct(
+        F.bool_and(value[a].eqNullSafe(value[b])).alias("same"),
+        F.try_divide(F.covar_pop(value[a], value[b]), F.stddev_pop(value[a]) * F.stddev_pop(value[b])).alias("r")) for a, b in pairs]).first()[1:]
+    rows = [("identical", a, b, row["r"]) for (a, b), row in zip(pairs, same) if row["same"]]
+    rows += [("constant", c, None, None) for c in features if found[c]["constant"]]
+    return df.sparkSession.createDataFrame(rows, "kind string, feature_a string, feature_b string, r double")

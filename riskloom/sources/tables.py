@@ -6,8 +6,6 @@ Tables are Parquet, so column pruning and predicate pushdown reach the scan;
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -142,13 +140,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _check_exists(path: str) -> None:
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(path)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table from ``folder`` with its declared schema."""
-    path = table_path(folder, name)
-    _check_exists(path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

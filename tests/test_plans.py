@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from riskloom.plans import card
 from riskloom.plans import evaluation as E
 from riskloom.plans import purchases as P
 
@@ -34,3 +35,8 @@ def test_scans_read_only_needed_columns(spark, root):
     df = P.country_lookup(spark, os.path.join(root, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<txn_id:bigint,ip_address:double>" in text
+
+
+def test_tree_attributions_are_computed_once(spark, root):
+    text = plan_text(card.tree_shap_attributions(spark, os.path.join(root, "sf0.001"))).split("== Initial Plan ==")[-1]
+    assert text.count("ArrowEvalPython") == 1
