@@ -66,13 +66,11 @@ def tree_margin(spark, ensemble: TreeEnsemble) -> Column:
 def tree_shap(spark, ensemble: TreeEnsemble) -> Column:
     """Array of exact Shapley values (one per model feature, in order) of the margin."""
     ship_by_value(__name__, "riskloom.operators.trees")
-    if not hasattr(ensemble, "table"):
-        ensemble._build_tables()
     bc = spark.sparkContext.broadcast(ensemble.state())
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def _shap(batch: pd.DataFrame) -> pd.Series:
-        values = TreeEnsemble.from_state(bc.value).shap_values(_matrix(batch), chunk=128)
+        values = TreeEnsemble.from_state(bc.value).shap_values(_matrix(batch))
         return pd.Series(list(values))
 
     return _shap(F.struct(*[feature_column(f).alias(f"x{i}") for i, f in enumerate(ensemble.all_features)]))

@@ -9,23 +9,62 @@ Shapley values: for a leaf reached through splits on features F_1..F_m, the
 value function restricted to that leaf is a product game
 ``v(S) = leaf × prod_{j in S} a_j(x) × prod_{j not in S} b_j``, where a_j is 1
 if the row follows every split on feature j along the path (0 otherwise) and
-b_j is the product of the cover shares of those splits. The Shapley value of
-feature i in such a game is
-``leaf × (a_i - b_i) × sum_k w(k, m) × e_k(others)``, with
-``w(k, m) = k! (m - k - 1)! / m!`` and e_k the coefficient of z^k in
-``prod_{j != i} (b_j + a_j z)``. Summing over leaves and trees gives the exact
-values of the whole ensemble (Lundberg, Erion and Lee, 2018, path-dependent
-tree SHAP). Paths are padded to a fixed length with null players (a = b = 1),
-which do not change any Shapley value.
+b_j is the product of the cover shares of those splits (Lundberg, Erion and
+Lee, 2018, path-dependent tree SHAP). The Shapley value of feature i in such a
+game is an integral of its multilinear extension,
+``leaf × (a_i - b_i) × ∫ prod_{j != i} (a_j t + b_j (1 - t)) dt`` over 0..1.
+The integrand is a polynomial of degree m - 1, so Gauss-Legendre quadrature
+with m / 2 points, rounded up, gives it exactly. The cost grows with the square of the depth.
 """
 
 from __future__ import annotations
 
-from math import factorial
+from dataclasses import dataclass
 
 import numpy as np
 
 MAX_NODES = 2_000_000
+#: Rows whose attributions are computed together, and the most (path, feature) pairs taken at a time.
+SHAP_ROWS, SHAP_SLOTS = 256, 8192
+
+
+@dataclass
+class Paths:
+    """Paths to leaves that split on equally many features; arrays are features of a path × paths.
+
+    A row follows a path on a feature if its value is at least ``low`` and under ``high`` (NaN: no limit),
+    or if it is missing and ``missing`` is set.
+    """
+
+    leaf: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    missing: np.ndarray
+    share: np.ndarray
+
+    def add_shap(self, x: np.ndarray, out: np.ndarray) -> None:
+        """Add the Shapley values of these paths to ``out``, for rows ``x``; both are features × rows."""
+        m = len(self.feature)
+        points, weights = np.polynomial.legendre.leggauss((m + 1) // 2)
+        points, weights = (points + 1) / 2, weights / 2
+        v = x[self.feature]
+        with np.errstate(invalid="ignore"):
+            followed = np.where(np.isnan(v), self.missing[..., None],
+                                (v >= self.low[..., None]) & ~(v >= self.high[..., None]))
+        # A followed feature adds (1 - share) / (t + share (1 - t)) times the product over all features, any other
+        # feature -1 / (1 - t) times it, whatever its share.
+        gains, loss = np.zeros(v.shape), 0.0
+        for t, weight in zip(points, weights):
+            out_of = self.share * (1 - t)
+            product = np.where(followed, (out_of + t)[..., None], out_of[..., None]).prod(axis=0)
+            product *= (weight * self.leaf)[:, None]
+            gains += ((1 - self.share) / (out_of + t))[..., None] * product
+            loss = loss - product / (1 - t)
+        gains = np.where(followed, gains, loss).reshape(-1, v.shape[-1])
+        order = np.argsort(self.feature, axis=None, kind="stable")
+        features, starts = np.unique(self.feature.ravel()[order], return_index=True)
+        out[features] += np.add.reduceat(gains[order], starts, axis=0)
 
 
 class TreeEnsemble:
@@ -123,91 +162,44 @@ class TreeEnsemble:
                     share = (self.cover[child] / parent if parent > 0 else 0.5) if child in (yes, no) else 0.0
                     follows = (child == yes, child == no, child == miss)
                     stack.append((child, conds + [(int(self.feat[g]), self.thr[g], follows, share)], depth + 1))
-        m = max([len({c[0] for c in conds}) for _, conds in paths] + [1])
-        p = len(paths)
-        self.path_leaf = np.array([lv for lv, _ in paths], dtype=float)
-        self.path_fid = np.full((p, m), len(self.all_features), dtype=np.int64)
-        self.path_b = np.ones((p, m))
-        s_path, s_slot, s_feat, s_thr, s_follows = [], [], [], [], []
-        for pi, (_, conds) in enumerate(paths):
-            slots: dict[int, int] = {}
-            for f, thr, follows, share in conds:
-                slot = slots.setdefault(f, len(slots))
-                self.path_fid[pi, slot] = f
-                self.path_b[pi, slot] *= share
-                s_path.append(pi)
-                s_slot.append(slot)
-                s_feat.append(f)
-                s_thr.append(thr)
-                s_follows.append(follows)
-        self.s_path = np.array(s_path, dtype=np.int64)
-        self.s_slot = np.array(s_slot, dtype=np.int64)
-        self.s_feat = np.array(s_feat, dtype=np.int64)
-        self.s_thr = np.array(s_thr, dtype=float)
-        self.s_yes, self.s_no, self.s_miss = np.array(s_follows, dtype=bool).reshape(-1, 3).T
-        self.path_len = m
-        self.weights = np.array([factorial(k) * factorial(m - k - 1) / factorial(m) for k in range(m)])
-        self.expected = self.base_margin + float((self.path_leaf * self.path_b.prod(axis=1)).sum())
-
-    def _build_tables(self) -> None:
-        """Shapley contributions of every path for each of the 2**m patterns of followed features."""
-        p, m = self.path_fid.shape
-        patterns = np.arange(2 ** m)
-        bits = ((patterns[:, None] >> np.arange(m)[None, :]) & 1).astype(float)  # patterns × m
-        table = np.zeros((p, 2 ** m, m))
-        b = self.path_b
-        for s, a in enumerate(bits):
-            for i in range(m):
-                coef = np.zeros((p, m))
-                coef[:, 0] = 1.0
-                for j in range(m):
-                    if j == i:
-                        continue
-                    shifted = np.zeros_like(coef)
-                    shifted[:, 1:] = coef[:, :-1] * a[j]
-                    coef = coef * b[:, j : j + 1] + shifted
-                total = coef @ self.weights
-                table[:, s, i] = self.path_leaf * (a[i] - b[:, i]) * total
-        self.table = table
-        order = np.lexsort((self.s_slot, self.s_path))
-        self.s_order = order
-        keys = self.s_path[order] * m + self.s_slot[order]
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-        self.g_starts = starts
-        self.g_path = self.s_path[order][starts]
-        self.g_bit = (1 << self.s_slot[order][starts]).astype(np.int64)
-        has = np.zeros((p, m), dtype=bool)
-        has[self.g_path, self.s_slot[order][starts]] = True
-        self.pad_bits = ((~has) * (1 << np.arange(m))[None, :]).sum(axis=1).astype(np.int64)
-        self.p_starts = np.flatnonzero(np.r_[True, self.g_path[1:] != self.g_path[:-1]][: len(starts)])
-        self.p_of_start = self.g_path[self.p_starts]
-        assign = np.zeros((len(self.all_features) + 1, p * m))
-        assign[self.path_fid.reshape(-1), np.arange(p * m)] = 1.0
-        self.assign = assign[: len(self.all_features)]
-
-    def shap_values(self, x: np.ndarray, chunk: int = 256) -> np.ndarray:
+        self.expected = self.base_margin + float(sum(leaf * np.prod([c[3] for c in conds]) for leaf, conds in paths))
+        self.paths = _grouped(paths)
+
+    def shap_values(self, x: np.ndarray) -> np.ndarray:
         """Exact Shapley values (n × model features) of the margin; base value is ``expected``."""
-        if not hasattr(self, "table"):
-            self._build_tables()
-        n = x.shape[0]
-        out = np.zeros((n, len(self.all_features)))
-        if not len(self.s_path):
-            return out[:, : len(self.features)]  # no tree splits
-        for start in range(0, n, chunk):
-            out[start : start + chunk] = self._shap_chunk(x[start : start + chunk]).T
-        return out[:, : len(self.features)]
-
-    def _shap_chunk(self, xs: np.ndarray) -> np.ndarray:
-        b = xs.shape[0]
-        p, m = self.path_fid.shape
-        order = self.s_order
-        v = xs[:, self.s_feat[order]]  # rows × splits, grouped by (path, slot)
-        below = np.where(v < self.s_thr[order], self.s_yes[order], self.s_no[order])
-        follow = np.where(np.isnan(v), self.s_miss[order], below)
-        followed = np.logical_and.reduceat(follow, self.g_starts, axis=1)  # rows × (path, feature) groups
-        bits = followed * self.g_bit[None, :]
-        pattern = np.broadcast_to(self.pad_bits[None, :], (b, p)).copy()
-        pattern[:, self.p_of_start] += np.add.reduceat(bits, self.p_starts, axis=1)
-        flat_index = pattern + (np.arange(p) * (2 ** m))[None, :]
-        vals = np.take(self.table.reshape(p * 2 ** m, m), flat_index, axis=0)  # rows × p × m
-        return (vals.reshape(b, p * m) @ self.assign.T).T
+        columns = np.ascontiguousarray(x.T, dtype=float)
+        out = np.zeros((len(self.all_features), len(x)))
+        for start in range(0, len(x), SHAP_ROWS):
+            rows = slice(start, start + SHAP_ROWS)
+            for paths in self.paths:
+                paths.add_shap(columns[:, rows], out[:, rows])
+        return out[: len(self.features)].T
+
+
+def _grouped(paths: list[tuple[float, list[tuple]]]) -> list[Paths]:
+    """Paths by their number of features, in blocks of bounded size. Those without splits attribute nothing."""
+    by_size: dict[int, list[tuple[float, dict[int, list]]]] = {}
+    for leaf, conds in paths:
+        slots: dict[int, list] = {}
+        for f, threshold, (below, above, missing), share in conds:
+            slot = slots.setdefault(f, [np.nan, np.nan, True, 1.0])
+            if below and not above:
+                # Nothing is below a missing threshold.
+                slot[1] = np.fmin(slot[1], -np.inf if np.isnan(threshold) else threshold)
+            elif above and not below:
+                slot[0] = np.fmax(slot[0], threshold)
+            elif not below:
+                slot[1] = -np.inf
+            slot[2] &= missing
+            slot[3] *= share
+        by_size.setdefault(len(slots), []).append((leaf, slots))
+    by_size.pop(0, None)
+    blocks = []
+    for size, found in by_size.items():
+        step = max(1, SHAP_SLOTS // size)
+        for k in range(0, len(found), step):
+            part = found[k : k + step]
+            low, high, missing, share = np.array([list(s.values()) for _, s in part], dtype=float).transpose(2, 1, 0)
+            blocks.append(Paths(np.array([leaf for leaf, _ in part]), np.array([list(s) for _, s in part]).T,
+                                np.where(np.isnan(low), -np.inf, low), high, missing.astype(bool), share))
+    return blocks

@@ -98,3 +98,19 @@ def test_walk_follows_missing_branch_and_threshold():
     x = np.array([[0.5], [1.0], [np.nan]])
     assert model.margin(x).tolist() == [-0.5, 2.5, 2.5]
     assert abs(model.expected - (0.5 + 0.4 * -1.0 + 0.6 * 2.0)) < 1e-12
+
+
+def test_deep_trees_are_explained():
+    rng = np.random.default_rng(11)
+    tree = random_tree(rng, 0, 9, 9)
+    model = TreeEnsemble(tree, [f"f{i}" for i in range(9)])
+    x = rng.normal(size=(2, 9))
+    x[1, 4] = np.nan
+    for row, phi in zip(x, model.shap_values(x)):
+        assert np.allclose(phi, brute_shap([tree], row, 9, 0.0)[0], atol=1e-9)
+
+    deep = random_tree(rng, 0, 40, 16)
+    model = TreeEnsemble(deep, [f"f{i}" for i in range(40)])
+    assert model.max_depth == 16
+    x = rng.normal(size=(300, 40))
+    assert np.allclose(model.expected + model.shap_values(x).sum(axis=1), model.margin(x), atol=1e-9)
