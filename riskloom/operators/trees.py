@@ -25,7 +25,7 @@ import numpy as np
 
 MAX_NODES = 2_000_000
 #: Rows whose attributions are computed together, and the most (path, feature) pairs taken at a time.
-SHAP_ROWS, SHAP_SLOTS = 256, 8192
+SHAP_ROWS, SHAP_SLOTS = 256, 1024
 
 
 @dataclass
@@ -50,18 +50,23 @@ class Paths:
         points, weights = (points + 1) / 2, weights / 2
         v = x[self.feature]
         with np.errstate(invalid="ignore"):
-            followed = np.where(np.isnan(v), self.missing[..., None],
-                                (v >= self.low[..., None]) & ~(v >= self.high[..., None]))
+            followed = v >= self.low[..., None]
+            followed &= ~(v >= self.high[..., None])
+        if np.isnan(x).any():
+            followed |= np.isnan(v) & self.missing[..., None]
         # A followed feature adds (1 - share) / (t + share (1 - t)) times the product over all features, any other
         # feature -1 / (1 - t) times it, whatever its share.
-        gains, loss = np.zeros(v.shape), 0.0
-        for t, weight in zip(points, weights):
+        products = np.empty((v.shape[1], len(points), v.shape[2]))
+        for k, (t, weight) in enumerate(zip(points, weights)):
             out_of = self.share * (1 - t)
-            product = np.where(followed, (out_of + t)[..., None], out_of[..., None]).prod(axis=0)
-            product *= (weight * self.leaf)[:, None]
-            gains += ((1 - self.share) / (out_of + t))[..., None] * product
-            loss = loss - product / (1 - t)
-        gains = np.where(followed, gains, loss).reshape(-1, v.shape[-1])
+            product = np.repeat((weight * self.leaf)[:, None], v.shape[2], axis=1)
+            for follows, factor in zip(followed, out_of[..., None]):
+                product *= follows * t + factor
+            products[:, k] = product
+        factors = (1 - self.share[..., None]) / (points + self.share[..., None] * (1 - points))
+        gains = np.matmul(factors.transpose(1, 0, 2), products).transpose(1, 0, 2)
+        loss = np.matmul(-1 / (1 - points), products)
+        gains = np.where(followed, gains, loss).reshape(-1, v.shape[2])
         order = np.argsort(self.feature, axis=None, kind="stable")
         features, starts = np.unique(self.feature.ravel()[order], return_index=True)
         out[features] += np.add.reduceat(gains[order], starts, axis=0)
