@@ -1,9 +1,9 @@
 """Pack documents into training sequences of several permitted lengths.
 
 Documents, longest first, go into the open sequence that they fill best. Where
-none has room, a sequence of the length that costs least for each token it can
-still hold is opened. In the end each sequence shrinks to the shortest permitted
-length that holds its contents.
+none has room, a new sequence is opened. Its length is the one that costs least
+for each token that the documents still to come can put into it. In the end each
+sequence shrinks to the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
@@ -31,15 +31,66 @@ def sequence_cost(length: int) -> float:
     return SEQUENCE_COST + length * (1 + length / ATTENTION_LENGTH)
 
 
+class _Unplanned:
+    """Documents to come that no open sequence counts on: how many there are of each size."""
+
+    def __init__(self, sizes: np.ndarray):
+        self.counts = np.bincount(sizes).tolist()
+        self.present = sum(1 << size for size in np.unique(sizes).tolist())
+
+    def take(self, size: int, count: int = 1) -> None:
+        self.counts[size] = max(0, self.counts[size] - count)
+        if not self.counts[size]:
+            self.present &= ~(1 << size)
+
+    def filling(self, room: int) -> list[tuple[int, int]]:
+        """Sizes and counts that fill ``room``, each time the largest that fits."""
+        found, below = [], room
+        while fitting := self.present & ((1 << (min(room, below) + 1)) - 1):
+            size = fitting.bit_length() - 1
+            count = min(self.counts[size], room // size)
+            found.append((size, count))
+            room -= size * count
+            below = size - 1
+        return found
+
+    def open(self, size: int, lengths: tuple[int, ...]) -> int:
+        """Length of the sequence to open for a document of that size; what will fill it is planned for it."""
+        self.take(size)
+        plans = []
+        for length in lengths[bisect_left(lengths, size):]:
+            filling = self.filling(length - size)
+            held = size + sum(s * n for s, n in filling)
+            plans.append((sequence_cost(lengths[bisect_left(lengths, held)]) / held, length, filling))
+        _, length, filling = min(plans)
+        for s, n in filling:
+            self.take(s, n)
+        return length
+
+
 def best_fit(sizes: np.ndarray, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequence number and offset for each size, and the permitted length of each sequence.
 
-    Sizes are positive and at most the longest permitted length.
+    Sizes are positive and at most the longest permitted length. Opening sequences of one length only is
+    tried too, for each length that holds all documents, and the cheapest packing is taken.
     """
-    left = int(sizes.sum())
+    if not len(sizes):
+        return (np.zeros(0, np.int64),) * 3
+    permitted = np.array(lengths)
+    packings = []
+    for openings in dict.fromkeys([lengths, *((n,) for n in lengths if n >= sizes.max())]):
+        bins, offsets, used = _fill(sizes, openings)
+        shrunk = permitted[np.searchsorted(permitted, used)]
+        packings.append((sum(map(sequence_cost, shrunk.tolist())), len(packings), (bins, offsets, shrunk)))
+    return min(packings)[2]
+
+
+def _fill(sizes: np.ndarray, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Sequence number and offset for each size, and what each sequence holds, where ``lengths`` may be opened."""
     bins, offsets = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-    room_of, used, capacity = [[] for _ in range(lengths[-1] + 1)], [], []
+    room_of, used = [[] for _ in range(lengths[-1] + 1)], []
     open_rooms = 0  # a bit for each free room that some open sequence has
+    unplanned = _Unplanned(sizes)
     for i in np.argsort(-sizes, kind="stable").tolist():
         size = int(sizes[i])
         fitting = open_rooms >> size
@@ -50,16 +101,14 @@ def best_fit(sizes: np.ndarray, lengths: tuple[int, ...]) -> tuple[np.ndarray, n
                 open_rooms ^= 1 << room
         else:
             k = len(used)
-            room = min(lengths[bisect_left(lengths, size):], key=lambda c: sequence_cost(c) / min(c, left))
+            room = unplanned.open(size, lengths)
             used.append(0)
-            capacity.append(room)
         bins[i], offsets[i] = k, used[k]
         used[k] += size
-        left -= size
         if room > size:
             room_of[room - size].append(k)
             open_rooms |= 1 << (room - size)
-    return bins, offsets, np.array(lengths)[np.searchsorted(lengths, used)] if used else np.zeros(0, np.int64)
+    return bins, offsets, used
 
 
 def _pack(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
