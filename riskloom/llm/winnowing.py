@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.tables import corpus_table, saved
+from riskloom.llm.tables import corpus_table, partitions_for, saved
 
 WORDS, WINDOW = 5, 8
 SPACE = r"\x20\x09-\x0D"
 #: Most documents of a block of neighbouring ids.
 BLOCK = 256
+#: Documents whose texts meet their followers in one task, on average.
+DOCS_PER_TASK = 10_000
 
 
 def _paired(left: str, right: str, distance: int, rule) -> Column:
@@ -102,11 +104,12 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ids = texts.select("id")
     bits = _block_bits(ids)
     heads = saved(_block_heads(ids, bits), "block_heads")
+    parts = partitions_for(docs.sparkSession, ids.count(), DOCS_PER_TASK)
     rows = texts.join(heads, texts["id"] == heads["head"], "left")
     places = F.array(F.struct(F.lit(False).alias("guest"), F.shiftright("id", bits).alias("block")),
                      F.struct(F.lit(True).alias("guest"), F.col("before").alias("block")))
     places = F.when(F.col("before").isNull(), F.slice(places, 1, 1)).otherwise(places)
-    rows = rows.select("id", "text", F.inline(places)).repartition("block")
+    rows = rows.select("id", "text", F.inline(places)).repartition(parts, "block")
     rows = with_fingerprint(rows, "text", "fingerprint")
     follow = Window.partitionBy("block").orderBy("guest", "id")
     rows = rows.select("*", F.lead(F.struct("text", "fingerprint")).over(follow).alias("next"))
