@@ -23,9 +23,9 @@ BUCKETS, DIMENSIONS, NGRAMS = 1 << 16, 12, (3, 4, 5)
 MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 #: Words of a passage.
 PASSAGE = 8
-#: Bounds of the training sample: texts of each label, and characters of a text. Of longer texts, passages from
-#: all over the text are learned from.
-SAMPLE, SAMPLE_CHARS = 2500, 12_000
+#: Bounds of the training sample: texts of each label, and characters of a text. Longer texts are searched whole
+#: for the passages that most likely make them toxic; these are learned from, and random others.
+SAMPLE, SAMPLE_CHARS, SUSPECTS = 2500, 12_000, 8
 #: Random passages of each label in a round of training.
 PASSAGES = 6000
 #: Words whose sums a task keeps at a time.
@@ -156,28 +156,78 @@ def _calibrate(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(8 / max(spread, 1e-6)), float(offset)
 
 
-def _draw_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each long text by random passages from all over it, in their order, of ``SAMPLE_CHARS`` characters at most."""
+def _parts(text: str) -> list[str]:
+    """Lower-cased words; very long ones are parted as for their subwords, so every passage is short."""
+    return [w[i : i + 64] for w in text.lower().split() for i in range(0, len(w), 64)] or [""]
+
+
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket, how many clean and how many toxic texts of the task have it."""
+    counts = np.zeros((2, BUCKETS), np.int64)
+    known: dict[str, list[int]] = {}
     for batch in batches:
-        texts = batch.column(2).to_pylist()
+        for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            words = set(_parts(text))
+            if len(known) > CACHE:
+                known.clear()
+            known.update((w, subwords(w)) for w in words.difference(known))
+            counts[label, list({b for w in words for b in known[w]})] += 1
+    found = np.flatnonzero(counts.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, counts[:, found])], ["bucket", "clean", "toxic"])
+
+
+def label_odds(texts: DataFrame, prior: float = 5.0) -> np.ndarray:
+    """Log-odds of each bucket by how many toxic and clean texts (``_label``, ``_text``) have it."""
+    rows = texts.select(F.col("_label").cast("int"), "_text").mapInArrow(_count_buckets, "bucket long, clean long, toxic long")
+    counts = np.zeros((BUCKETS, 2))
+    for bucket, *seen in rows.groupBy("bucket").agg(F.sum("clean"), F.sum("toxic")).collect():
+        counts[bucket] = seen
+    # The most frequent bucket is in nearly all texts, so it tells how many there are of each label.
+    sizes = np.maximum(counts.max(axis=0), 1)
+    rates = counts * (sizes.min() / sizes) + prior
+    return np.log(rates[:, 1] / rates[:, 0]).astype(np.float32)
+
+
+def _draw_passages(batches: Iterator[pa.RecordBatch], gain: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Replace each long text by passages of it, in their order, of ``SAMPLE_CHARS`` characters at most.
+
+    All passages are weighed by ``gain``. Of toxic texts the ``SUSPECTS`` heaviest stay and as many random ones, as most
+    of their passages are clean; of clean texts, random ones fill the room.
+    """
+    for batch in batches:
+        texts, labels = batch.column(2).to_pylist(), batch.column(1).to_pylist()
         for k, text in enumerate(texts):
             if len(text) > SAMPLE_CHARS:
-                # Very long words are parted as for their subwords, so every passage is short.
-                words = [w[i : i + 64] for w in text.lower().split() for i in range(0, len(w), 64)]
+                words = _parts(text)
                 passages = [" ".join(words[i : i + PASSAGE]) for i in range(0, len(words), PASSAGE)]
+                odds = _passage_odds(words, gain, {})
+                heavy = np.argsort(-odds, kind="stable")[:SUSPECTS]
                 order = np.random.default_rng(len(text)).permutation(len(passages))
-                sizes = np.cumsum([len(passages[i]) + 1 for i in order])
-                texts[k] = " ".join(passages[i] for i in np.sort(order[sizes <= SAMPLE_CHARS]))
+                order = np.concatenate([heavy, order[~np.isin(order, heavy)]])[: 2 * SUSPECTS if labels[k] else None]
+                sizes = np.array([len(passages[i]) + 1 for i in order])
+                texts[k] = " ".join(passages[i] for i in np.sort(order[np.cumsum(sizes) <= SAMPLE_CHARS]))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], batch.schema.names)
 
 
+def _passage_odds(words: list[str], gain: np.ndarray, known: dict[str, complex]) -> np.ndarray:
+    """Mean gain of each passage; ``known`` keeps the sums of words met before."""
+    if len(known) > CACHE:
+        known.clear()
+    for word in set(words).difference(known):
+        bag = subwords(word)
+        known[word] = complex(gain[bag].sum(), len(bag))
+    sums = np.fromiter(map(known.__getitem__, words), np.complex128, len(words))
+    sums = np.add.reduceat(sums, np.arange(0, len(words), PASSAGE))
+    return sums.real / sums.imag
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
     """Train on up to ``sample`` texts of each label, the same ones on every run.
 
     Rows with a null id or label are not learned from. Without labelled texts every text scores under 0.5.
-    Long texts are learned from by passages drawn from them; the line between clean and toxic is set
-    by the scores of whole texts.
+    Long texts are searched whole and learned from by the passages found; the line between clean and toxic is
+    set by the scores of whole texts.
     """
     spark = docs.sparkSession
     known = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
@@ -185,7 +235,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     ids = spark.createDataFrame([tuple(r) for part in drawn for r in part], known.schema)
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     texts = saved(texts.join(F.broadcast(ids), "_id").select("_id", "_label", "_text"), "labelled_texts")
-    drawn = texts.mapInArrow(_draw_passages, texts.schema)
+    odds = spark.sparkContext.broadcast(label_odds(texts))
+    drawn = texts.mapInArrow(lambda it: _draw_passages(it, odds.value), texts.schema)
     rows = sorted((r["_id"], r["_label"], r["_text"]) for r in drawn.collect())
     if not rows:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 1.0, 1.0)
@@ -205,15 +256,7 @@ def _score_texts(batches: Iterator[pa.RecordBatch], gain: np.ndarray,
     for batch in batches:
         odds = np.zeros(batch.num_rows)
         for k, text in enumerate(batch.column(1).to_pylist()):
-            words = text.lower().split() or [""]
-            if len(known) > CACHE:
-                known.clear()
-            for word in set(words).difference(known):
-                bag = subwords(word)
-                known[word] = complex(gain[bag].sum(), len(bag))
-            sums = np.fromiter(map(known.__getitem__, words), np.complex128, len(words))
-            sums = np.add.reduceat(sums, np.arange(0, len(words), PASSAGE))
-            odds[k] = (sums.real / sums.imag).max()
+            odds[k] = _passage_odds(text.lower().split() or [""], gain, known).max()
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score(odds))], ["_row", "_score"])
 
 

@@ -47,7 +47,8 @@ def test_misspelt_words_are_recognised(spark):
     assert {r.doc_id for r in kept.collect()} == {k for k, s in got.items() if s < 0.5}
 
 
-def test_long_texts_are_learned_from(spark):
+@pytest.mark.parametrize("insults", [1, 5])
+def test_long_texts_are_learned_from(spark, insults):
     draw = random.Random(3)
     clean = [f"{a}{b}" for a in ("bal", "tor", "min", "sel", "kan") for b in ("der", "ton", "ix", "ora", "um", "est")]
     texts = {}
@@ -55,14 +56,13 @@ def test_long_texts_are_learned_from(spark):
         words = draw.choices(clean, k=4000)
         if k % 2:
             # Made-up insults for the test.
-            for place in draw.sample(range(4000), 5):
+            for place in draw.sample(range(4000), insults):
                 words[place] = draw.choice(["grumblefink", "snotwhistle"])
         texts[k] = " ".join(words)
-    assert min(map(len, texts.values())) > toxicity.SAMPLE_CHARS
     docs = documents(spark, texts)
     known = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, toxic int")
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, known)).where("doc_id >= 200").collect()
-    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scores) >= 38
+    assert [r.doc_id for r in scores if (r.score >= 0.5) != (r.doc_id % 2 == 1)] == []
 
 
 def test_no_labels_and_no_rows(spark):
