@@ -115,6 +115,24 @@ def classification_metrics(scored: DataFrame, thresholds: DataFrame, by: list[st
     )
 
 
+def least_cost_thresholds(curve_df: DataFrame, by: list[str], loss_ratios: list[int]) -> DataFrame:
+    """For each group and loss ratio, the threshold of least total cost: by..., loss_ratio, threshold, missed, declined, cost.
+
+    A missed positive costs ``loss_ratio``, a declined negative 1. The lowest threshold wins ties; a null one
+    declines nothing and is chosen only where it costs less than every score.
+    """
+    counts = [(F.col("positives") - F.col("tp")).alias("missed"), F.col("fp").alias("declined")]
+    # One pass finds the best score for all ratios, so the curve isn't repeated for each of them.
+    best = [F.min(F.struct((n * counts[0] + counts[1]).alias("cost"), F.col("threshold"), *counts)) for n in loss_ratios]
+    per = curve_df.groupBy(*by).agg(F.max("positives").alias("all"), F.array(*best).alias("best"))
+    nothing = F.struct((F.col("loss_ratio") * F.col("all")).alias("cost"), F.lit(None).cast("double").alias("threshold"),
+                       F.col("all").alias("missed"), F.lit(0).cast("long").alias("declined"))
+    ratios = F.array(*[F.lit(n) for n in loss_ratios])
+    rows = per.select(*by, "all", F.inline(F.arrays_zip(ratios.alias("loss_ratio"), F.col("best"))).alias("loss_ratio", "found"))
+    chosen = F.when(nothing["cost"] < F.col("found.cost"), nothing).otherwise(F.col("found"))
+    return rows.select(*by, "loss_ratio", chosen.alias("c")).select(*by, "loss_ratio", "c.threshold", "c.missed", "c.declined", "c.cost")
+
+
 def best_f1_threshold(curve_df: DataFrame, by: list[str], groups: DataFrame | None = None) -> DataFrame:
     """Observed score with the greatest F1 (lowest threshold on ties); (0.5, 0.0) without positives."""
     f1 = F.coalesce(F.try_divide(F.lit(2.0) * F.col("tp"), F.col("tp") + F.col("fp") + F.col("positives")), F.lit(0.0))

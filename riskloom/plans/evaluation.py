@@ -18,6 +18,8 @@ from riskloom.sources.tables import read_table
 
 CHAMPION = "gbt_weighted_v3"
 BY = ["model_key"]
+#: Average loss of a missed fraud, in costs of declining a legitimate purchase.
+LOSS_RATIOS = [1, 2, 5, 10, 20, 50]
 
 
 def registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +94,19 @@ def best_f1_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return M.best_f1_threshold(_curve(spark, folder), BY)
 
 
+def cost_based_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """The least costly threshold of each model, for several costs of a missed fraud against a declined purchase.
+
+    ``registry_cost`` is what the model's operating threshold costs at the same ratio; null without one.
+    """
+    counts = M.score_counts(latest_scores(spark, folder), BY)
+    best = M.least_cost_thresholds(M.curve(counts, BY), BY, LOSS_RATIOS)
+    used = M.confusion_counts(counts, _thresholds(spark, folder, False), BY).select("model_key", "fn", "fp")
+    return best.join(used, BY, "left").select(
+        "model_key", "loss_ratio", "threshold", F.col("missed").alias("missed_frauds"), F.col("declined").alias("declined_legit"),
+        "cost", (F.col("loss_ratio") * F.col("fn") + F.col("fp")).alias("registry_cost"))
+
+
 def comparison_table(spark: SparkSession, folder: str) -> DataFrame:
     """Metric rows ranked by average precision."""
     return M.ranked_comparison(classification_metrics(spark, folder))
@@ -278,6 +293,25 @@ SELECT model_key,
 FROM f GROUP BY 1
 """
 
+COST_BASED_THRESHOLD_SQL = f"""
+WITH ls AS ({LATEST_SCORES_SQL}),
+candidates AS (SELECT DISTINCT model_key, score AS threshold FROM ls UNION ALL SELECT DISTINCT model_key, NULL FROM ls
+               UNION SELECT model_key, threshold FROM model_registry),
+counts AS (SELECT c.model_key, c.threshold,
+                  count(*) FILTER (WHERE class = 1 AND (c.threshold IS NULL OR score < c.threshold)) AS missed_frauds,
+                  count(*) FILTER (WHERE class <> 1 AND score >= c.threshold) AS declined_legit
+           FROM candidates c JOIN ls USING (model_key) GROUP BY 1, 2),
+costs AS (SELECT *, loss_ratio * missed_frauds + declined_legit AS cost
+          FROM counts CROSS JOIN (SELECT unnest([1, 2, 5, 10, 20, 50])::INT AS loss_ratio)),
+observed AS (SELECT * FROM costs c WHERE threshold IS NULL OR EXISTS (
+                 SELECT 1 FROM ls WHERE ls.model_key = c.model_key AND ls.score = c.threshold)),
+best AS (SELECT * FROM observed QUALIFY row_number() OVER (
+             PARTITION BY model_key, loss_ratio ORDER BY cost, threshold NULLS LAST) = 1)
+SELECT b.model_key, b.loss_ratio, b.threshold, b.missed_frauds, b.declined_legit, b.cost, c.cost AS registry_cost
+FROM best b LEFT JOIN model_registry r USING (model_key)
+LEFT JOIN costs c ON c.model_key = r.model_key AND c.threshold = r.threshold AND c.loss_ratio = b.loss_ratio
+"""
+
 CV_SUMMARY_FORMAT_SQL = f"""
 WITH ls AS (SELECT *, txn_id % 5 AS fold FROM ({LATEST_SCORES_SQL})),
 g AS (SELECT model_key, fold, score, count(*) FILTER (WHERE class = 1) AS pos, count(*) FILTER (WHERE class <> 1) AS neg

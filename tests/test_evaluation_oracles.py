@@ -17,6 +17,7 @@ CASES = [
     ("classification_metrics", E.classification_metrics, E.CLASSIFICATION_METRICS_SQL, ["model_key", "threshold"]),
     ("confusion_matrix", E.confusion_matrix, E.CONFUSION_MATRIX_SQL, ["model_key", "actual", "predicted"]),
     ("best_f1_threshold", E.best_f1_threshold, E.BEST_F1_THRESHOLD_SQL, ["model_key"]),
+    ("cost_based_threshold", E.cost_based_threshold, E.COST_BASED_THRESHOLD_SQL, ["model_key", "loss_ratio"]),
     ("comparison_table", E.comparison_table, E.COMPARISON_TABLE_SQL, ["model_key", "threshold"]),
     ("cv_summary_format", E.cv_summary_format, E.CV_SUMMARY_FORMAT_SQL, ["model_key"]),
     ("select_best_model", E.select_best_model, E.SELECT_BEST_MODEL_SQL, ["dataset"]),
