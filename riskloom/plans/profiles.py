@@ -94,14 +94,22 @@ def uncovered_fraud_profile(spark: SparkSession, folder: str) -> DataFrame:
     return uncovered_profile(feature_table(spark, folder), covered, feats, "class")
 
 
-def approx_device_user_counts(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Purchases and estimated distinct accounts per device (HyperLogLog++, bounded memory per device)."""
-    rows = purchases(spark, folder).filter(F.col("device_id").isNotNull())
-    return rows.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("user_id", rsd).cast("long").alias("users_est")
+def device_accounts(purchase_rows: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Purchases and estimated distinct accounts per device.
+
+    The sketch of a device lists its accounts while they are few, and grows to 2^``sketch_bits`` registers at most
+    (relative error about 0.8% at 14). So most devices need a few bytes, not a full set of registers.
+    """
+    return purchase_rows.filter(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).alias("users_est")
     )
 
 
+def approx_device_user_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and estimated distinct accounts of every device."""
+    return device_accounts(purchases(spark, folder))
+
+
 # ---- the same results stated in DuckDB SQL (checked by the tests) ------------------------------
 
 LEVEL_FRAUD_RATES_SQL = """
