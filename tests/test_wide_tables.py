@@ -25,3 +25,15 @@ def test_device_accounts_need_no_full_sketch(spark, tmp_path):
     assert found.keys() == {"busy", "few", "none"} and found["few"] == (3, 2) and found["none"] == (1, 0)
     assert found["busy"][0] == 20_000 and abs(found["busy"][1] / 20_000 - 1) < 0.05
     assert "ObjectHashAggregate" in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_features_are_the_same_for_busy_devices(spark):
+    start, rng = dt.datetime(2025, 1, 1), np.random.default_rng(1)
+    rows = [(i, None if i % 9 == 0 else int(rng.integers(20)), start, start + dt.timedelta(hours=int(rng.integers(90))),
+             None if i % 11 == 0 else f"d{int(rng.integers(12) ** 2 // 20)}") for i in range(400)]
+    df = spark.createDataFrame(rows, "txn_id long, user_id long, signup_time timestamp_ntz, purchase_time timestamp_ntz, device_id string")
+    expected = features.add_velocity_features(features.add_frequency_features(features.add_time_features(df)))
+    for busy_rows in (0, 30, 1000):
+        found = features.engineer_fraud_features(df, busy_rows=busy_rows)
+        assert found.columns == expected.columns
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
