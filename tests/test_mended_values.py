@@ -37,7 +37,7 @@ def test_written_table_follows_its_input(spark, tmp_path):
 
     def count(rows: int) -> int:
         spark.range(rows).write.mode("overwrite").parquet(f"{folder}/some.parquet")
-        return purchases._reuse(spark, folder, "copy", lambda: spark.read.parquet(f"{folder}/some.parquet")).count()
+        return purchases.reuse(spark, folder, "copy", lambda: spark.read.parquet(f"{folder}/some.parquet")).count()
 
     assert [count(3), count(5)] == [3, 5]
     assert os.path.isdir(folder)

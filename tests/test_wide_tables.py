@@ -37,3 +37,15 @@ def test_features_are_the_same_for_busy_devices(spark):
         found = features.engineer_fraud_features(df, busy_rows=busy_rows)
         assert found.columns == expected.columns
         assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_bracketed_medians_are_exact(spark):
+    rng = np.random.default_rng(2)
+    x = np.column_stack([rng.normal(size=4001), rng.integers(0, 3, 4001), np.full(4001, np.nan), -np.exp(rng.normal(size=4001) * 9)])
+    x[::7, 0] = np.nan
+    df = spark.createDataFrame(x.tolist(), "a double, b double, c double, d double")
+    for p in (0.0, 0.25, 0.5, 1.0):
+        found = exact_percentiles_wide(df, ["a", "b", "c", "d"], p)
+        assert found["c"] is None
+        for i, c in ((0, "a"), (1, "b"), (3, "d")):
+            assert np.isclose(found[c], np.nanquantile(x[:, i], p), rtol=1e-12)
