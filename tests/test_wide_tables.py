@@ -16,6 +16,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_one_hot_plan_does_not_grow_with_levels(spark):
+    def encoded(levels: int):
+        train = spark.range(levels).select(F.concat(F.lit("v"), "id").alias("c"))
+        rows = spark.createDataFrame([(1, "v0"), (2, "unseen"), (3, None)], "k long, c string")
+        return preprocess.one_hot_long(rows, train, ["k"], ["c"])
+
+    assert len(_plan(encoded(500))) < len(_plan(encoded(2))) + 10
+    found = {(r["k"], r["level"]): r["value"] for r in encoded(500).collect()}
+    assert len(found) == 1500 and {k for k, v in found.items() if v} == {(1, "v0")}
+
+
 def test_device_accounts_need_no_full_sketch(spark, tmp_path):
     rows = spark.range(20_000).select(F.lit("busy").alias("device_id"), F.col("id").alias("user_id"))
     rows = rows.unionByName(spark.createDataFrame([("few", 1), ("few", 1), ("few", 2), ("none", None), (None, 3)], "device_id string, user_id long"))
