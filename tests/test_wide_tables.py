@@ -27,6 +27,14 @@ def test_one_hot_plan_does_not_grow_with_levels(spark):
     assert len(found) == 1500 and {k for k, v in found.items() if v} == {(1, "v0")}
 
 
+def test_display_frame_has_raw_values_without_a_join(spark, root):
+    frame = modeling.display_frame(spark, f"{root}/sf0.001")
+    assert "Join" not in _plan(frame)
+    rows = modeling.feature_table(spark, f"{root}/sf0.001").select("txn_id", F.col("age").cast("double").alias("age"))
+    shown = frame.where("feature = 'num__age'").select("txn_id", "raw_value")
+    assert shown.exceptAll(rows).isEmpty() and rows.exceptAll(shown).isEmpty()
+
+
 def test_device_accounts_need_no_full_sketch(spark, tmp_path):
     rows = spark.range(20_000).select(F.lit("busy").alias("device_id"), F.col("id").alias("user_id"))
     rows = rows.unionByName(spark.createDataFrame([("few", 1), ("few", 1), ("few", 2), ("none", None), (None, 3)], "device_id string, user_id long"))
