@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from riskloom.operators.boosting import Growth, grow
+from riskloom.operators.boosting import Growth, _joined, _node_sums, grow
 from riskloom.operators.trees import TreeEnsemble
 
 NAMES = ["a", "b", "c"]
@@ -92,3 +92,19 @@ def test_no_rows_and_one_class(spark):
     nodes = grow([(empty, NAMES), (frame(spark, x, y * 0, w), NAMES)], [Growth(0, 2, 2, 0.3), Growth(1, 2, 2, 0.3)])
     assert np.allclose(TreeEnsemble(nodes[0], NAMES).margin(x), 0)
     assert (TreeEnsemble(nodes[1], NAMES).margin(x) < 0).all()
+
+
+def test_sums_of_joined_features_equal_sums_of_each():
+    rng = np.random.default_rng(5)
+    level, n = rng.integers(0, 12, 20_000), 20_000
+    codes = np.column_stack([rng.integers(0, 60, n), rng.integers(0, 7, n), *(level == k for k in range(12))]).astype(np.uint8)
+    starts = np.array([0, 60, 67, *range(69, 92, 2)])
+    joined = _joined(codes, starts)
+    assert len(joined) <= 3
+    rows, values = np.flatnonzero(rng.random(n) < 0.5), rng.integers(-99, 99, (2, n)).astype(float)
+    sums = _node_sums(rows, joined, tuple(values), int(starts[-1]))
+    for own, value in zip(sums, values):
+        assert own[-1] == value[rows].sum()
+        for f, first in enumerate(starts[:-1]):
+            expected = np.bincount(codes[rows, f], value[rows], starts[f + 1] - first)
+            assert (own[first + 1 : starts[f + 1]] == expected[1:]).all()
