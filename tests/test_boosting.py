@@ -108,3 +108,13 @@ def test_sums_of_joined_features_equal_sums_of_each():
         for f, first in enumerate(starts[:-1]):
             expected = np.bincount(codes[rows, f], value[rows], starts[f + 1] - first)
             assert (own[first + 1 : starts[f + 1]] == expected[1:]).all()
+
+
+def test_a_condition_of_many_trees_is_answered_once():
+    leaf = dict(feature=None, threshold=None)
+    nodes = [node for t in range(5) for node in (
+        dict(tree_id=t, node_id=0, feature="a", threshold=2.0, yes_node=1, no_node=2, missing_node=2, cover=4.0),
+        dict(leaf, tree_id=t, node_id=1, leaf_value=1.0, cover=2.0), dict(leaf, tree_id=t, node_id=2, leaf_value=-1.0, cover=2.0))]
+    model = TreeEnsemble(nodes, ["a"])
+    assert len(model.asked_feature) == 1
+    assert model.margin(np.array([[1.0], [2.0], [math.nan]])).tolist() == [5.0, -5.0, -5.0]
