@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from riskloom.operators.boosting import Growth, _joined, _node_sums, grow
+from riskloom.operators.boosting import Growth, _joined, _level_sums, _merged, _node_sums, grow
 from riskloom.operators.trees import TreeEnsemble
 
 NAMES = ["a", "b", "c"]
@@ -118,3 +118,20 @@ def test_a_condition_of_many_trees_is_answered_once():
     model = TreeEnsemble(nodes, ["a"])
     assert len(model.asked_feature) == 1
     assert model.margin(np.array([[1.0], [2.0], [math.nan]])).tolist() == [5.0, -5.0, -5.0]
+
+
+def test_blocks_of_a_task_are_summed_as_one():
+    rng = np.random.default_rng(6)
+    starts = {0: np.array([0, 30, 37])}
+    codes = np.column_stack([rng.integers(0, 30, 6000), rng.integers(0, 7, 6000)]).astype(np.uint8)
+    label = (codes[:, 0] > 20).astype(float)
+    blocks = [(0, np.arange(i, i + 1000, dtype=np.uint64), codes[i : i + 1000], label[i : i + 1000], np.ones(1000), {0: np.zeros(1000)})
+              for i in range(0, 6000, 1000)]
+    merged = list(_merged(blocks, starts))
+    assert len(merged) == 1
+    # The root splits at bin 10 of the first feature; rows without a margin have the gradient 0.5 - label.
+    growing = {0: (np.array([0, -1, -1]), np.array([10, 0, 0]), 1, 1.0)}
+    [sums] = [level[0] for level in _level_sums(merged, growing, starts, 1)]
+    for node, side in enumerate((codes[:, 0] <= 10, codes[:, 0] > 10)):
+        assert sums[0, node, -1] == (0.5 - label[side]).sum()
+        assert (sums[0, node, 31:37] == np.bincount(codes[side, 1], 0.5 - label[side], 7)[1:]).all()
