@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import ODD_TEXTS, documents
 
-from riskloom.llm.phrases import collocations, document_collocations
+from riskloom.llm.phrases import _extend, _packed, _together, collocations, document_collocations
 
 
 def plain_collocations(rows, least, top, longest=4):
@@ -61,3 +62,13 @@ def test_registered_job_equals_plain_counting(spark, root):
     folder = os.path.join(root, "odd")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text").collect()]
     assert sorted(map(tuple, document_collocations(spark, folder).collect())) == plain_collocations(rows, 30, 2000)
+
+
+def test_pairs_of_a_block_are_packed_by_bucket():
+    words = np.arange(1, 1001)
+    frequent = pa.array([[{"number": int(w), "id": int(w) + 7} for w in words]], pa.list_(pa.struct({"number": pa.int64(), "id": pa.int64()})))
+    block = pa.RecordBatch.from_arrays([pa.array([5]), pa.array([_packed(words)]), frequent], ["block", "codes", "words"])
+    rows = [row for batch in _extend(iter([block]), 3) for row in batch.to_pylist()]
+    assert [(r["bucket"], r["block"]) for r in rows] == [(0, 5), (1, 5), (2, 5)]
+    pairs = _together([r["pairs"] for r in rows])
+    assert sorted(map(tuple, pairs.T.tolist())) == [(w + 7, w + 8, 1) for w in range(1, 1000)]
