@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import pickle
 from math import factorial
 
 import numpy as np
@@ -114,3 +115,19 @@ def test_deep_trees_are_explained():
     assert model.max_depth == 16
     x = rng.normal(size=(300, 40))
     assert np.allclose(model.expected + model.shap_values(x).sum(axis=1), model.margin(x), atol=1e-9)
+
+
+def test_attributions_are_looked_up_by_pattern(monkeypatch):
+    rng = np.random.default_rng(3)
+    trees = [random_tree(rng, t, 4, 4) for t in range(6)]
+    model = TreeEnsemble([n for t in trees for n in t], [f"f{i}" for i in range(4)])
+    state = pickle.dumps(model.state(attributions=True))
+    assert b"riskloom" not in state
+
+    # Once the lists are made, no path is computed again, however many rows there are.
+    monkeypatch.setattr("riskloom.operators.trees._path_gains", None)
+    x = rng.normal(size=(8, 4))
+    x[:4, 1] = [n["threshold"] for t in trees for n in t if n["feature"] == "f1"][:4]
+    x[2, 3] = x[5, 0] = np.nan
+    for row, phi in zip(x, TreeEnsemble.from_state(pickle.loads(state)).shap_values(x)):
+        assert np.allclose(phi, brute_shap(trees, row, 4, 0.0)[0], atol=1e-9)
